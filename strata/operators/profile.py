@@ -117,6 +117,7 @@ def gaussian_kde(
     points: int = 512,
     bandwidth: str = "nrd0",
     cut: float = 3.0,
+    first_point: int = 1,
 ) -> DataFrame:
     """Gaussian kernel density per group on an even grid.
 
@@ -156,7 +157,7 @@ def gaussian_kde(
     out = j.groupBy(*keys, "__i", "__n", "__h", "__lo", "__hi").agg(F.sum(contrib).alias("__s"))
     return out.select(
         *keys,
-        (F.col("__i") + 1).cast("int").alias("point"),
+        (F.col("__i") + first_point).cast("int").alias("point"),
         (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("__i") / F.lit(points - 1)).alias("x"),
         (F.col("__s") / (F.col("__n") * F.col("__h"))).alias("density"),
     )
