@@ -129,3 +129,14 @@ def update_where(df: DataFrame, cond: Column, assignments: dict) -> DataFrame:
     updating ``state`` does not change what the ``phone`` rule sees.
     """
     return df.withColumns({k: F.when(cond, v).otherwise(F.col(k)) for k, v in assignments.items()})
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table (a global aggregate) to every row of ``df``.
+
+    The one-row side is broadcast and joined on a constant key, so ``df`` is never
+    shuffled for it.
+    """
+    return df.withColumn("__one_key", F.lit(0)).join(
+        F.broadcast(one_row.withColumn("__one_key", F.lit(0))), "__one_key"
+    ).drop("__one_key")
