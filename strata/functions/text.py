@@ -11,6 +11,13 @@ def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_wall_clock(c, fmt: str) -> Column:
+    """Zone-free timestamp parsed from text by ``fmt``; null when the text does not
+    fit. The parse runs in the session zone and converts straight back, so the wall
+    clock is kept as written."""
+    return F.try_to_timestamp(col_(c), F.lit(fmt)).cast("timestamp_ntz")
+
+
 def trim_ws(c) -> Column:
     """Remove surrounding white space (spaces, tabs, newlines)."""
     return F.regexp_replace(col_(c), r"^\s+|\s+$", "")

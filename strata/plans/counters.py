@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.text import parse_wall_clock
 from strata.operators.profile import gaussian_kde, kurtosis_unbiased, skewness_unbiased
 from strata.operators.timeseries import (
     counter_delta,
@@ -36,7 +37,7 @@ def keyed_readings(counters: DataFrame) -> DataFrame:
     key and time, the greatest broadcast wins."""
     k = F.concat_ws(":", F.col("switch_number").cast("string"), F.col("interface_name"))
     return (
-        counters.select(k.alias(KEY), F.to_timestamp_ntz("date", F.lit(TS_FORMAT)).alias(TS), "broadcast")
+        counters.select(k.alias(KEY), parse_wall_clock("date", TS_FORMAT).alias(TS), "broadcast")
         .where(F.col(TS).isNotNull())
         .groupBy(KEY, TS)
         .agg(F.max("broadcast").alias("broadcast"))
@@ -91,7 +92,7 @@ def regularize_counter_series_job(spark: SparkSession, base: str) -> DataFrame:
 
 def counter_gap_frequencies_job(spark: SparkSession, base: str) -> DataFrame:
     c = read_table(spark, base, "interface_counters").select(
-        "switch_number", "interface_name", F.to_timestamp_ntz("date", F.lit(TS_FORMAT)).alias(TS)
+        "switch_number", "interface_name", parse_wall_clock("date", TS_FORMAT).alias(TS)
     )
     g = gap_frequencies(c.where(F.col(TS).isNotNull()), ["switch_number", "interface_name"], TS)
     # One row per distinct gap: the ranking window sees only that list.

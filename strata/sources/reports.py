@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.text import parse_wall_clock
+
 INTERFACE_PREFIXES = ("Vlan", "FastEthernet", "TenGigabitEthernet", "GigabitEthernet")
 
 
@@ -25,9 +27,8 @@ def parse_interface_reports(reports: DataFrame) -> DataFrame:
     """
     r = reports.select(
         "report_id",
-        F.to_timestamp_ntz(
-            F.nullif(F.regexp_extract("body", r'"report_data": \[\s*"([^"]*)"', 1), F.lit("")),
-            F.lit("yyyy-MM-dd HH:mm:ss"),
+        parse_wall_clock(
+            F.nullif(F.regexp_extract("body", r'"report_data": \[\s*"([^"]*)"', 1), F.lit("")), "yyyy-MM-dd HH:mm:ss"
         ).alias("date"),
         F.substring_index("body", "PLAY RECAP", 1).alias("__text"),
     )
