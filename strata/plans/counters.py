@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_wall_clock
+from strata.operators.clustering import fuzzy_cmeans_two, two_label_quality
 from strata.operators.profile import gaussian_kde, kurtosis_unbiased, skewness_unbiased
 from strata.operators.timeseries import (
     counter_delta,
@@ -219,3 +220,32 @@ def suppress_below_floor_job(spark: SparkSession, base: str, floors: DataFrame |
     flagged = rolling_anomalies(_series(spark, base))
     return suppress_below_floor(flagged, KEY, "delta", "is_anomaly", floors).select(KEY, TS, "delta", "is_anomaly")
 
+
+
+def cluster_quality_job(spark: SparkSession, base: str) -> DataFrame:
+    """Silhouette and Davies–Bouldin of the rolling-threshold labelling per series,
+    with a final '*' row averaging the per-series values."""
+    per_key = two_label_quality(rolling_anomalies(_series(spark, base)), KEY, "delta", "is_anomaly")
+    overall = per_key.agg(F.lit("*").alias(KEY), F.avg("silhouette").alias("silhouette"),
+                          F.avg("davies_bouldin").alias("davies_bouldin"))
+    return per_key.unionByName(overall)
+
+
+# Fuzziness values searched for the two-cluster fuzzy c-means.
+FUZZINESS = [1.5, 1.8, 2.1, 2.4, 2.7, 3.0]
+
+
+def standardized_deltas(series: DataFrame) -> DataFrame:
+    """(series_key, z, n): each key's distinct standardised deltas (population
+    deviation) with their counts; keys whose deltas never vary are left out."""
+    d = F.col("delta").cast("double")
+    stats = series.groupBy(KEY).agg(F.avg(d).alias("__mu"), F.stddev_pop(d).alias("__sd"))
+    counts = series.where(d.isNotNull()).groupBy(KEY, d.alias("delta")).agg(F.count(F.lit(1)).alias("n"))
+    joined = counts.join(stats.where(F.col("__sd") > 0), KEY)
+    return joined.select(KEY, ((F.col("delta") - F.col("__mu")) / F.col("__sd")).alias("z"), "n")
+
+
+def fuzzy_cmeans_series_job(spark: SparkSession, base: str) -> DataFrame:
+    fits = fuzzy_cmeans_two(standardized_deltas(_series(spark, base)), KEY, "z", "n", FUZZINESS)
+    best = F.row_number().over(Window.partitionBy(KEY).orderBy("objective", "m")) == 1
+    return fits.select(KEY, "m", "objective", "centre_low", "centre_high", best.alias("is_best"))
