@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import parse_wall_clock
 from strata.operators.clustering import fuzzy_cmeans_two, two_label_quality
+from strata.operators.neighbours import local_outlier_factor
 from strata.operators.profile import gaussian_kde, kurtosis_unbiased, skewness_unbiased
 from strata.operators.timeseries import (
     counter_delta,
@@ -249,3 +250,29 @@ def fuzzy_cmeans_series_job(spark: SparkSession, base: str) -> DataFrame:
     fits = fuzzy_cmeans_two(standardized_deltas(_series(spark, base)), KEY, "z", "n", FUZZINESS)
     best = F.row_number().over(Window.partitionBy(KEY).orderBy("objective", "m")) == 1
     return fits.select(KEY, "m", "objective", "centre_low", "centre_high", best.alias("is_best"))
+
+
+def detector_points(series: DataFrame) -> DataFrame:
+    """Per reading: z = delta standardised within the key (population deviation; 0
+    when the key's deltas never vary) and the three rule flags packed as bits:
+    4 × rolling(24, 2) + 2 × rolling(12, 2) + daily(12, 3) for the reading's day."""
+    r24 = rolling_anomalies(series, 24, 2.0).select(KEY, TS, "delta", F.col("is_anomaly").alias("__f24"))
+    r12 = rolling_anomalies(series, 12, 2.0).select(KEY, TS, F.col("is_anomaly").alias("__f12"))
+    days = threshold_flags(daily_totals(series, KEY, TS, "delta"), KEY, "day", "total", 12, 3.0)
+    days = days.select(KEY, "day", F.col("is_anomaly").alias("__fd"))
+    j = r24.join(r12, [KEY, TS]).withColumn("day", F.to_date(TS)).join(days, [KEY, "day"], "left")
+    d = F.col("delta").cast("double")
+    stats = j.groupBy(KEY).agg(F.avg(d).alias("__mu"), F.stddev_pop(d).alias("__sd"))
+    z = F.when(F.col("__sd") > 0, (d - F.col("__mu")) / F.col("__sd")).otherwise(F.lit(0.0))
+
+    def bit(c):
+        return F.coalesce(F.col(c), F.lit(False)).cast("int")
+
+    flags = bit("__f24") * 4 + bit("__f12") * 2 + bit("__fd")
+    return j.join(stats, KEY).select(KEY, TS, "delta", z.alias("z"), flags.alias("flags"))
+
+
+def local_outlier_factor_job(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    series = _series(spark, base).checkpoint(eager=True)
+    scored = local_outlier_factor(detector_points(series), KEY, TS, "z", "flags", 3, k, 0.05)
+    return scored.select(KEY, TS, "lof", "is_anomaly")
