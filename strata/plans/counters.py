@@ -274,5 +274,6 @@ def detector_points(series: DataFrame) -> DataFrame:
 
 def local_outlier_factor_job(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     series = _series(spark, base).checkpoint(eager=True)
-    scored = local_outlier_factor(detector_points(series), KEY, TS, "z", "flags", 3, k, 0.05)
+    points = detector_points(series).checkpoint(eager=True)
+    scored = local_outlier_factor(points, KEY, TS, "z", "flags", 3, k, 0.05)
     return scored.select(KEY, TS, "lof", "is_anomaly")
