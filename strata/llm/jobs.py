@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import packing, pieces, quality, sharding, url_rules
+from strata.llm import html_text, packing, personal_data, pieces, quality, sharding, token_files, url_rules
+from strata.session import run_dir
 from strata.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -38,12 +39,40 @@ def judge_urls_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return url_rules.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def main_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every page, without the site's template around it."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_files_job(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token files of all documents, written to the shared folder and read back."""
+    path = run_dir(spark, "token-files")
+    docs = read_table(spark, base_dir, "documents")
+    token_files.write_token_files(docs, path, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=2)
+    return token_files.read_token_files(spark, path)
+
+
 def pack_documents_job(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document cut and packed into training sequences of at most 2048 tokens."""
     docs = read_table(spark, base_dir, "documents")
     return packing.pack_documents(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=1)
 
 
+def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The personal data of every document: counts of each kind, and all spans."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind))
+    usual = F.filter("spans", lambda s: s["by_pattern"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return personal_data.with_spans(docs).select(
+        "doc_id",
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(written(usual), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def shard_documents_job(spark: SparkSession, base_dir: str, shards: int = 24) -> DataFrame:
     """The output shard and slot of every document, with shards of near-equal size."""
     docs = read_table(spark, base_dir, "documents").select(

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.word_ids import word_encoder
+from strata.llm.word_ids import id_or_mark, unmarked, word_encoder
 
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -150,5 +150,5 @@ def pack_documents(
         if waiting:
             yield frame(list(deal(waiting)))
 
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInPandas(rows, PIECES_SCHEMA)
+    source = docs.select(id_or_mark(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    return source.mapInPandas(rows, PIECES_SCHEMA).withColumn("doc_id", unmarked("doc_id"))

@@ -9,18 +9,26 @@ lives in one task and is emptied when it grows past a bound.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Words kept by a task before its table is emptied; about 200 MB.
 MAX_WORDS = 1_000_000
 
-# Blanks that every text splits at. The tokenizer drops white space between words, and
-# none of its patterns looks across it, so a text's ids are those of its parts.
-_BLANK = re.compile("[ \n\t]+")
+# Stands for a null id inside tasks, where a null would turn whole columns into floats.
+NO_ID = -(2**63)
+
+
+def id_or_mark(id_col: str) -> Column:
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+
+
+def unmarked(id_col: str) -> Column:
+    return F.nullif(F.col(id_col), F.lit(NO_ID))
 
 
 def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str | None]], list[np.ndarray]]:
@@ -35,8 +43,20 @@ def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str | None]], list[n
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
+    model = tokenizer.model
+
     def encode_all(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # Plain letters reach the model unchanged but for case, so they can go straight to it.
+        plain = [w.isascii() and w.isalpha() for w in words]
+        rest = iter(
+            tokenizer.encode_batch_fast(
+                [w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False
+            )
+        )
+        return [
+            array("I", [t.id for t in model.tokenize(w.lower())] if p else next(rest).ids).tobytes()
+            for w, p in zip(words, plain, strict=True)
+        ]
 
     marks = dict(zip(".,", encode_all([".", ","]), strict=True))
     table: dict[str, bytes] = {}
@@ -53,7 +73,9 @@ def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str | None]], list[n
     def encode(texts: Sequence[str | None]) -> list[np.ndarray]:
         if len(table) > MAX_WORDS:
             table.clear()
-        split = [_BLANK.split(text) if text else [] for text in texts]
+        # The tokenizer drops white space and no pattern of its looks across it, so a
+        # text's ids are those of its parts.
+        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
         found = [list(map(table.get, words)) for words in split]
         gaps = [[i for i, ids in enumerate(own) if ids is None] if None in own else [] for own in found]
         learn({words[i] for words, own in zip(split, gaps, strict=True) for i in own})
