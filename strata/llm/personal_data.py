@@ -125,13 +125,15 @@ def train_tagger(docs: DataFrame, text_col: str = "text") -> Tagger:
 
 
 def _plausible(kind: int, value: str) -> bool:
-    digits = sum(c in "0123456789" for c in value)
-    return (
-        "@" in value and len(value) >= 5,
-        value.count(".") == 3 and digits >= 4,
-        13 <= digits <= 19,
-        9 <= digits <= 15,
-    )[kind]
+    """Whether a span that the tagger found can be of its kind at all."""
+    digits = "".join(c for c in value if c in "0123456789")
+    if kind == 0:
+        return "@" in value and len(value) >= 5
+    if kind == 1:
+        return bool(_IP.fullmatch(value)) and all(int(p) <= 255 for p in value.split("."))
+    if kind == 2:
+        return 13 <= len(digits) <= 19 and luhn(digits)
+    return 9 <= len(digits) <= 15
 
 
 def find_spans(texts: Sequence[str | None], tagger: Tagger) -> list[list[Span]]:
@@ -141,7 +143,7 @@ def find_spans(texts: Sequence[str | None], tagger: Tagger) -> list[list[Span]]:
     tags = tagger.tag([characters(texts[i][start:end]) for i, start, end in places])
     known = [sorted((s, e) for _, s, e in own) for own in found]
     for (i, offset, _), labels in zip(places, tags, strict=True):
-        starts = np.flatnonzero((labels > 0) & ((labels % 2 == 1) | (np.diff(labels, prepend=0) != 0)))
+        starts = np.flatnonzero((labels > 0) & ((labels % 2 == 1) | (np.diff((labels + 1) // 2, prepend=0) != 0)))
         for at in starts:
             kind = (int(labels[at]) - 1) // 2
             inside = labels[at + 1 :] == 2 + 2 * kind
