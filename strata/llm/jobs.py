@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import html_text, near_vectors, packing, personal_data, pieces, quality, sharding, token_files, url_rules
+from strata.llm import html_text, near_texts, near_vectors, packing, personal_data, pieces, quality, sharding, token_files, url_rules
 from strata.session import run_dir
 from strata.sources.tables import read_table
 
@@ -32,6 +32,11 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_texts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_texts.near_texts(read_table(spark, base_dir, "documents"))
+
+
 def near_duplicate_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.98, and which one to keep."""
     found = near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"), cosine=0.98)
