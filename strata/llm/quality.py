@@ -96,7 +96,9 @@ def standard_rules(text: Column) -> dict[str, Column]:
         "repeated_words": let(words(text), lambda w: 100 * repeated_words(w) > 50 * F.size(w)),
         "symbols": 10 * symbols(text) > F.size(words(text)),
         "repeated_lines": let(lines(text), lambda own: 100 * duplicate_lines(own) > 50 * F.size(own)),
-        "word_length": let(words(text), lambda w: ~(word_chars(w) / F.size(w)).between(2, 15)),
+        "word_length": let(
+            words(text), lambda w: (word_chars(w) < 2 * F.size(w)) | (word_chars(w) > 15 * F.size(w))
+        ),
         "few_letters": 2 * letters(text) < let(words(text), word_chars),
     }
 
