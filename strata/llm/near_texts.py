@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.parity_sketch import Bands, shingle_set, short_sketch, signatures
+from strata.llm.parity_sketch import Bands, shingle_set, signatures, sketch
 from strata.llm.quality import words
 from strata.llm.url_rules import LOWER, UPPER
 
-SETS = "id long, size int, low long, high long, sketch binary"
+SETS = "id long, size int, low long, high long, brief binary, sketch binary"
+
+# 64-bit words of the sketches: a brief one that goes along with every shared block, and
+# one that still tells long texts apart, for pairs that pass the first.
+BRIEF_WORDS, SKETCH_WORDS = 8, 32
 
 # Texts of one block that are compared in one place; fuller blocks are dealt to several.
 PART_ROWS = 2048
@@ -57,21 +61,22 @@ def near_texts(
             for own, w in zip(frame["id"], frame["words"], strict=True):
                 s = shingle_set(w, shingle)
                 both = np.array([np.bitwise_xor.reduce(s), (s >> np.uint64(1)).sum()], np.uint64).view(np.int64)
-                rows.append((own, len(s), *both, short_sketch(s).tobytes()))
-            yield pd.DataFrame(rows, columns=["id", "size", "low", "high", "sketch"]).astype({"id": "Int64"})
+                rows.append((own, len(s), *both, *(sketch(s, n).tobytes() for n in (BRIEF_WORDS, SKETCH_WORDS))))
+            yield pd.DataFrame(rows, columns=["id", "size", "low", "high", "brief", "sketch"]).astype({"id": "Int64"})
 
     sets = hashed.mapInPandas(describe, SETS).checkpoint()
     filled = sets.where("size > 0 and id is not null")
     # Exact copies hang on the least of their ids, which stands for them from here on.
     copies = filled.groupBy("size", "low", "high").agg(F.min("id").alias("least"))
     same = filled.join(copies, ["size", "low", "high"]).select(F.col("id").alias("a"), F.col("least").alias("b"))
-    sketches = filled.groupBy("id", "size").agg(F.first("sketch").alias("sketch"))
+    sketches = filled.groupBy("id", "size").agg(F.first("brief").alias("brief"), F.first("sketch").alias("sketch"))
 
     shared = _shared_blocks(hashed.where("id is not null"), bands, shingle).checkpoint()
     first = _similar_sketches(shared.select(F.col("node").alias("a"), F.col("leader").alias("b")), sketches, bands)
     links = _verified(first, hashed, shingle, percent).unionByName(same).checkpoint()
     near = connected_components(links).checkpoint()
-    rest = _verified(_still_apart(shared, near, sketches, bands), hashed, shingle, percent)
+    rest = _similar_sketches(_still_apart(shared, near, sketches, bands), sketches, bands)
+    rest = _verified(rest, hashed, shingle, percent)
     of = lambda name, base: near.select(F.col("node").alias(name), F.col("component").alias(base))
     apart = rest.join(of("a", "x"), "a", "left").join(of("b", "y"), "b", "left")
     merged = connected_components(apart.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
@@ -191,8 +196,13 @@ def _still_apart(shared: DataFrame, near: DataFrame, sketches: DataFrame, bands:
         members.join(mixed, "block")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .join(sketches.withColumnRenamed("id", "node"), "node")
-        .select("block", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q"), "own", "node", "component", "size", "sketch")
+        .join(sketches.select(F.col("id").alias("node"), "size", "brief"), "node")
+        .select(
+            "block",
+            F.least("own", "other").alias("p"),
+            F.greatest("own", "other").alias("q"),
+            *("own", "node", "component", "size", "brief"),
+        )
     )
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -221,7 +231,7 @@ def _pairs_in_places(rows: pd.DataFrame, bands: Bands) -> pd.DataFrame:
     place = np.cumsum((rows[["block", "p", "q"]].diff() != 0).any(axis=1).to_numpy())
     node, component, size, own = (rows[c].to_numpy() for c in ("node", "component", "size", "own"))
     once = (rows["p"] == rows["q"]).to_numpy()
-    sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+    brief = np.frombuffer(b"".join(rows["brief"]), np.uint64).reshape(len(rows), -1)
     found = []
     at = np.arange(len(rows))
     for step in range(1, len(rows)):
@@ -232,7 +242,7 @@ def _pairs_in_places(rows: pd.DataFrame, bands: Bands) -> pd.DataFrame:
         to = at + step
         apart = (component[at] != component[to]) & (once[at] | (own[at] != own[to]))
         i, j = at[apart], to[apart]
-        hit = _possible(size[i], size[j], sketch[i], sketch[j], bands)
+        hit = _possible(size[i], size[j], brief[i], brief[j], bands)
         found.append(np.stack([np.maximum(node[i[hit]], node[j[hit]]), np.minimum(node[i[hit]], node[j[hit]])], 1))
     pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
     return pd.DataFrame(pairs, columns=["a", "b"])

@@ -13,9 +13,6 @@ from __future__ import annotations
 
 import numpy as np
 
-SKETCH_WORDS = 8  # 64-bit words of the short sketch that is compared before the sets
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each number."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -87,7 +84,7 @@ def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
     return np.concatenate(found)
 
 
-def short_sketch(shingles: np.ndarray) -> np.ndarray:
-    """The parity of SKETCH_WORDS * 64 bits; it differs in no more places than the sets do."""
-    bits = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+def sketch(shingles: np.ndarray, words: int) -> np.ndarray:
+    """The parity of 64 * ``words`` bits; it differs in no more places than the sets do."""
+    bits = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
     return np.packbits((bits & 1).astype(np.uint8)).view(np.uint64)
