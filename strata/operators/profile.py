@@ -166,10 +166,10 @@ def gaussian_kde(
 def skewness_unbiased(c) -> Column:
     """Bias-corrected sample skewness (the pandas and DuckDB form)."""
     n = F.count(c)
-    return F.skewness(c) * F.sqrt(n * (n - 1)) / (n - 2)
+    return F.try_divide(F.skewness(c) * F.sqrt(n * (n - 1)), (n - 2).cast("double"))
 
 
 def kurtosis_unbiased(c) -> Column:
     """Bias-corrected excess kurtosis (the pandas and DuckDB form)."""
     n = F.count(c)
-    return ((n + 1) * F.kurtosis(c) + 6) * (n - 1) / ((n - 2) * (n - 3))
+    return F.try_divide(((n + 1) * F.kurtosis(c) + 6) * (n - 1), ((n - 2) * (n - 3)).cast("double"))

@@ -27,8 +27,8 @@ NUMERIC_FEATURES = [
     "BounceRates", "ExitRates", "PageValues", "closeness_to_holiday", "device", "Region", "B", "D",
 ]
 FENCE_FEATURES = ["BounceRates", "ExitRates", "PageValues", "admin_page_duration", "B"]
-# Month names as the sessions spell them (three letters, except June).
-MONTHS = {"Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "June": 6, "Jul": 7, "Aug": 8, "Sep": 9, "Oct": 10,
+# Month names as the sessions spell them: three letters, and June also in full.
+MONTHS = {"Jan": 1, "Feb": 2, "Mar": 3, "Apr": 4, "May": 5, "Jun": 6, "June": 6, "Jul": 7, "Aug": 8, "Sep": 9, "Oct": 10,
           "Nov": 11, "Dec": 12}
 # Browser families and their codes.
 BROWSERS = {"safari": 1, "browser": 2, "chrome": 3, "edge": 4}

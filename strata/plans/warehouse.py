@@ -797,6 +797,8 @@ def publish_manager_views_job(spark: SparkSession, base: str, namespace: str = "
     _write(views.join(clashes.select("view_name"), "view_name"), f"{out}/view_name_clashes")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{out}/{namespace}.db'")
     clash_names = {r["view_name"] for r in clashes.collect()}
+    # A partition column is read back with a guessed type, so every column is cast.
+    columns = ", ".join(f"CAST(`{c}` AS {kind}) AS `{c}`" for c, kind in card.dtypes)
     # The manager list is a dimension, one row per manager, and registering a view is a
     # catalogue action on the driver.
     for r in views.select("view_name", "manager_id").collect():
@@ -804,7 +806,7 @@ def publish_manager_views_job(spark: SparkSession, base: str, namespace: str = "
         safe = name.replace("`", "``")
         spark.sql(
             f"CREATE OR REPLACE VIEW {namespace}.`{safe}` AS "
-            f"SELECT * FROM parquet.`{out}/scorecard` WHERE manager_id = {int(r['manager_id'])}"
+            f"SELECT {columns} FROM parquet.`{out}/scorecard` WHERE manager_id = {int(r['manager_id'])}"
         )
     if clash_names:
         import warnings

@@ -1,99 +1,72 @@
-"""Parsing raw switch report texts into typed interface counter rows.
+"""Typed counter rows from the raw text of switch reports.
 
-A report body is one row; it is exploded into numbered lines, each line is classified
-by regular expressions, and the values are carried forward inside their interface
-block with window functions over (report, line number). Each report's lines sit in
-one partition, and reports spread across partitions by id.
+A report is cut into ever smaller texts: one for each switch, one for each interface, and
+one for each counter line with what comes before it. Every value is then read from its own
+small text, so nothing has to be carried from line to line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import parse_wall_clock
 
-INTERFACE_PREFIXES = ("Vlan", "FastEthernet", "TenGigabitEthernet", "GigabitEthernet")
+DATA_MARK, END_MARK = '"report_data": ', "PLAY RECAP"
+INTERFACES = "Vlan|FastEthernet|TenGigabitEthernet|GigabitEthernet"
+
+
+def _cut_before(text: Column | str, line_start: str) -> Column:
+    """The text in pieces, each after the first starting with a line that starts so."""
+    return F.split(text, rf'(?m)^(?=[ \t\r",]*(?:{line_start}))')
+
+
+def _latest(text: str, pattern: str) -> Column:
+    """What the group of ``pattern`` holds in its last match; null without one."""
+    return F.nullif(F.regexp_extract(text, f"(?s).*(?:{pattern})", 1), F.lit(""))
 
 
 def parse_interface_reports(reports: DataFrame) -> DataFrame:
-    """One row per 'Received … broadcasts' line of an interface block that is not down.
+    """One row for each counter line ("Received N broadcasts") of an interface not down.
 
-    The report text runs up to 'PLAY RECAP'; its date is the first quoted item after
-    '"report_data": '. Lines are trimmed of spaces, quotes and commas. A line 'ok:
-    [switch-N' sets the switch; an interface line opens a block, down when it contains
-    ' is down,' ('administratively down,' does not count). Values never carry across
-    blocks; a missing line leaves its value null.
+    Only the data between the two marks counts, and the number of the switch that stands
+    before it. The report's date is the first quoted item of the data. A value that an
+    interface lacks is null. "administratively down," is not "down,".
     """
-    r = reports.select(
+    before = F.substring_index("body", DATA_MARK, 1)
+    data = F.substring_index(F.substring("body", F.length(before) + len(DATA_MARK) + 1, F.length("body")), END_MARK, 1)
+    switches = reports.select("report_id", before.alias("before"), data.alias("data")).select(
         "report_id",
-        parse_wall_clock(
-            F.nullif(F.regexp_extract("body", r'"report_data": \[\s*"([^"]*)"', 1), F.lit("")), "yyyy-MM-dd HH:mm:ss"
-        ).alias("date"),
-        F.substring_index("body", "PLAY RECAP", 1).alias("__text"),
+        parse_wall_clock(F.nullif(F.regexp_extract("data", '"([^"]*)"', 1), F.lit("")), "yyyy-MM-dd HH:mm:ss").alias("date"),
+        F.explode(
+            _cut_before(
+                F.concat(F.lit("ok: [switch-"), F.coalesce(_latest("before", r"ok: \[switch-(\d+)"), F.lit("")), F.lit("\n"), "data"),
+                r"ok: \[switch-",
+            )
+        ).alias("switch"),
     )
-    lines = r.select("report_id", "date", F.posexplode(F.split("__text", "\n")).alias("pos", "raw"))
-    line = F.regexp_replace("raw", r'^[\s",]+|[\s",]+$', "")
-    lines = lines.withColumn("line", line)
-    is_iface = F.lit(False)
-    for p in INTERFACE_PREFIXES:
-        is_iface = is_iface | F.col("line").startswith(p)
-    lines = lines.select(
+    interfaces = switches.select(
         "report_id",
         "date",
-        "pos",
-        F.when(F.col("line").startswith("ok: [switch-"), F.regexp_extract("line", r"(\d+)", 1).cast("int")).alias("sw"),
-        is_iface.alias("__open"),
-        F.when(is_iface, F.split("line", r"\s+")[0]).alias("iface"),
-        F.when(is_iface, F.col("line").contains(" is down,")).alias("down"),
-        F.when(~is_iface & F.col("line").startswith("Output queue:"), F.regexp_extract("line", r"Output queue: (\d+/\d+)", 1)).alias("oq"),
-        F.when(~is_iface & F.col("line").contains("packets input"), F.split("line", r"\s+")[0].try_cast("bigint")).alias("pk"),
-        F.when(~is_iface & F.col("line").contains("packets input"), F.regexp_extract("line", r"(\d+) bytes", 1).try_cast("bigint")).alias("by"),
-        F.when(~is_iface & F.col("line").contains("packets input"), F.regexp_extract("line", r"(\d+)\s+no buffer", 1).try_cast("bigint")).alias("bu"),
-        F.when(~is_iface & F.col("line").startswith("Received "), F.regexp_extract("line", r"Received (\d+) broadcasts", 1).try_cast("bigint")).alias("bc"),
-        F.when(
-            ~is_iface & F.col("line").startswith("Received "),
-            F.regexp_extract("line", r"Received \d+ broadcasts \((\d+) (?:IP )?multicasts\)", 1).try_cast("bigint"),
-        ).alias("mc"),
-        (~is_iface & F.col("line").startswith("Received ")).alias("__emit"),
+        F.regexp_extract("switch", r"ok: \[switch-(\d+)", 1).try_cast("int").alias("switch_number"),
+        F.explode(_cut_before("switch", INTERFACES)).alias("interface"),
+    ).where(F.col("interface").rlike(rf'^[ \t\r",]*(?:{INTERFACES})') & ~F.col("interface").rlike(r"^[^\n]* is down,"))
+    counted = interfaces.withColumn("lines", _cut_before("interface", "Received ")).select(
+        "*", F.explode(F.slice(F.sequence(F.lit(0), F.size("lines") - 1), F.lit(2), F.size("lines"))).alias("at")
     )
-    w = Window.partitionBy("report_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumns(
-        {
-            "block": F.sum(F.col("__open").cast("int")).over(w),
-            "switch_number": F.last("sw", ignorenulls=True).over(w),
-        }
+    counted = counted.select(
+        "*", F.get("lines", F.col("at")).alias("line"), F.array_join(F.slice("lines", F.lit(1), F.col("at")), "").alias("above")
     )
-
-    def in_block(c: str):
-        # The latest non-null value, kept only when it was seen in the current block.
-        last = F.last(F.when(F.col(c).isNotNull(), F.struct(F.col("block").alias("b"), F.col(c).alias("v"))), ignorenulls=True).over(w)
-        return F.when(last["b"] == F.col("block"), last["v"])
-
-    rows = lines.select(
-        "report_id",
-        "date",
-        "switch_number",
-        "block",
-        "__emit",
-        in_block("iface").alias("interface_name"),
-        in_block("down").alias("__down"),
-        in_block("oq").alias("output_queue"),
-        in_block("pk").alias("packets_input"),
-        in_block("by").alias("bytes"),
-        in_block("bu").alias("buffer"),
-        "bc",
-        "mc",
-    )
-    return rows.where(F.col("__emit") & (F.col("block") > 0) & ~F.coalesce(F.col("__down"), F.lit(False))).select(
+    number = lambda text, pattern: _latest(text, pattern).try_cast("bigint")
+    return counted.select(
         F.col("report_id").cast("bigint"),
         "date",
-        F.col("switch_number").cast("int"),
-        "interface_name",
-        F.nullif(F.col("output_queue"), F.lit("")).alias("output_queue"),
-        "packets_input",
-        "bytes",
-        "buffer",
-        F.col("bc").alias("broadcast"),
-        F.col("mc").alias("multicast"),
+        "switch_number",
+        F.regexp_extract("interface", r'^[ \t\r",]*([^\s",]+)', 1).alias("interface_name"),
+        _latest("above", r"Output queue: (\d+/\d+)").alias("output_queue"),
+        number("above", r"(?<!\d)(\d+) packets input").alias("packets_input"),
+        number("above", r"packets input[^\n]*?(\d+) bytes").alias("bytes"),
+        number("above", r"packets input[^\n]*?(\d+)\s+no buffer").alias("buffer"),
+        number("line", r"Received (\d+) broadcasts").alias("broadcast"),
+        number("line", r"Received \d+ broadcasts \((\d+) (?:IP )?multicasts\)").alias("multicast"),
     )

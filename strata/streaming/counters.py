@@ -59,7 +59,7 @@ def counter_stream(spark: SparkSession, source: str, delay: str, files: str = "*
     from 1970-01-01 00:00 on that clock, and the watermark runs on the same count, so
     neither depends on the session time zone.
     """
-    raw = spark.readStream.schema(COUNTER_SCHEMA).option("pathGlobFilter", files).parquet(source)
+    raw = spark.readStream.schema(COUNTER_SCHEMA).option("pathGlobFilter", files).option("maxFilesPerTrigger", 100).parquet(source)
     key = F.concat_ws(":", F.col("switch_number").cast("string"), F.col("interface_name"))
     ts = parse_wall_clock("date", TS_FORMAT)
     seconds = F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
@@ -228,14 +228,15 @@ def run_threshold_alerts(spark: SparkSession, source: str, folder: str, n: int =
     return spark.read.schema(ALERT_SCHEMA).parquet(out)
 
 
-COUNTER_FILES = "interface_counters*.parquet"
+# Matches the table both as one file and as a folder of part files.
+COUNTER_TABLE = "interface_counters*.parquet"
 
 
 def stream_daily_totals_job(spark: SparkSession, base: str) -> DataFrame:
-    folder = stream_location(spark, "daily-totals", f"{base}/{COUNTER_FILES}")
-    return run_daily_totals(spark, base, folder, files=COUNTER_FILES)
+    folder = stream_location(spark, "daily-totals", f"{base}/{COUNTER_TABLE}")
+    return run_daily_totals(spark, f"{base}/{COUNTER_TABLE}", folder)
 
 
 def stream_threshold_alerts_job(spark: SparkSession, base: str) -> DataFrame:
-    folder = stream_location(spark, "threshold-alerts", f"{base}/{COUNTER_FILES}")
-    return run_threshold_alerts(spark, base, folder, files=COUNTER_FILES)
+    folder = stream_location(spark, "threshold-alerts", f"{base}/{COUNTER_TABLE}")
+    return run_threshold_alerts(spark, f"{base}/{COUNTER_TABLE}", folder)

@@ -79,10 +79,11 @@ def read_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{REJECT_COLUMNS}, batch_id bigint").parquet(f"{folder}/rejects")
 
 
-SPOT_FILES = "stock_spots*.parquet"
+# Matches the table both as one file and as a folder of part files.
+SPOT_TABLE = "stock_spots*.parquet"
 
 
 def ingest_spot_stream_job(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     stocks = read_table(spark, base, "stocks")
-    folder = stream_location(spark, "spot-ingest", f"{base}/{SPOT_FILES}")
-    return run_spot_ingest(spark, base, stocks, folder, as_of, files=SPOT_FILES)
+    folder = stream_location(spark, "spot-ingest", f"{base}/{SPOT_TABLE}")
+    return run_spot_ingest(spark, f"{base}/{SPOT_TABLE}", stocks, folder, as_of)
