@@ -47,7 +47,7 @@ def texts() -> list[tuple[int | None, str | None]]:
     return [
         (10, base), (3, " ".join(near)), (12, " ".join(other)), (7, base), (8, prose(2, 200)), (9, None),
         (1, ""), (2, " \n\t "), (4, "two words"), (5, "TWO words"), (6, "a b c d e"), (11, prose(3, 9000)), (None, base),
-    ]  # fmt: off
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -173,7 +173,7 @@ def test_personal_data(spark):
     found = personal_data.pattern_spans(line)
     assert [(personal_data.KINDS[k], line[s:e]) for k, s, e in found] == [
         ("email", "ann.b@mail.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (612) 555-4887"),
-    ]  # fmt: off
+    ]
     rows = spark.createDataFrame([(line,), (None,), ("",), (texts[0],)], "text string")
     clean = [r[0] for r in personal_data.redact(rows, tagger).collect()]
     assert clean[1:] == [None, "", texts[0]] and clean[0].startswith("write to [EMAIL] or [PHONE], card [CARD] at [IP]")
@@ -223,5 +223,5 @@ def test_empty_tables(spark, tokenizers):
         pieces.encode_pieces(docs, piece), quality.keep_good_texts(docs), personal_data.with_spans(docs),
         near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.98),
         html_text.extract_main_text(spark.createDataFrame([], "url string, html string")),
-    ]  # fmt: off
+    ]
     assert all(r.count() == 0 for r in results)
