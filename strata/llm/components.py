@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.stored import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b), with its component's least node.
@@ -16,17 +18,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     does not fill a task. A link from a node to itself keeps it in the result.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = edges.distinct().checkpoint()
+    edges = stored(edges.distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         hung = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = hung.groupBy("a").agg(F.min("b").alias("low"))
-        edges = (
+        edges = stored(
             hung.join(low, "a")
             .select(F.when(F.col("b") > F.col("low"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("low").alias("b"))
             .distinct()
-            .checkpoint()
         )
         # Stars: no node hangs on two others, or on one that itself hangs on another.
         centers = edges.select(F.col("b").alias("a")).distinct()

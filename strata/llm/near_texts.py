@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.llm.components import connected_components
 from strata.llm.parity_sketch import Bands, shingle_set, signatures, sketch
 from strata.llm.quality import words
+from strata.llm.stored import stored
 from strata.llm.url_rules import LOWER, UPPER
 
 SETS = "id long, size int, low long, high long, brief binary, sketch binary"
@@ -64,17 +65,17 @@ def near_texts(
                 rows.append((own, len(s), *both, *(sketch(s, n).tobytes() for n in (BRIEF_WORDS, SKETCH_WORDS))))
             yield pd.DataFrame(rows, columns=["id", "size", "low", "high", "brief", "sketch"]).astype({"id": "Int64"})
 
-    sets = hashed.mapInPandas(describe, SETS).checkpoint()
+    sets = stored(hashed.mapInPandas(describe, SETS))
     filled = sets.where("size > 0 and id is not null")
     # Exact copies hang on the least of their ids, which stands for them from here on.
     copies = filled.groupBy("size", "low", "high").agg(F.min("id").alias("least"))
     same = filled.join(copies, ["size", "low", "high"]).select(F.col("id").alias("a"), F.col("least").alias("b"))
     sketches = filled.groupBy("id", "size").agg(F.first("brief").alias("brief"), F.first("sketch").alias("sketch"))
 
-    shared = _shared_blocks(hashed.where("id is not null"), bands, shingle).checkpoint()
+    shared = stored(_shared_blocks(hashed.where("id is not null"), bands, shingle))
     first = _similar_sketches(shared.select(F.col("node").alias("a"), F.col("leader").alias("b")), sketches, bands)
-    links = _verified(first, hashed, shingle, percent).unionByName(same).checkpoint()
-    near = connected_components(links).checkpoint()
+    links = _verified(first, hashed, shingle, percent).unionByName(same)
+    near = stored(connected_components(links))
     rest = _similar_sketches(_still_apart(shared, near, sketches, bands), sketches, bands)
     rest = _verified(rest, hashed, shingle, percent)
     of = lambda name, base: near.select(F.col("node").alias(name), F.col("component").alias(base))
@@ -254,7 +255,7 @@ def _verified(pairs: DataFrame, hashed: DataFrame, shingle: int, percent: int) -
     Sets are built again for the texts that the pairs name. A filter of fixed size drops
     most others before anything is shuffled.
     """
-    pairs = pairs.checkpoint()
+    pairs = stored(pairs)
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).cast("int")
     wanted = np.zeros(FILTER_BITS, bool)
@@ -286,12 +287,11 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     included; of rows that repeat an id, one stays.
     """
     groups = near_texts(docs, id_col=id_col, text_col=text_col).where(F.col(id_col).isNotNull())
-    marks = (
+    marks = stored(
         groups.groupBy(id_col)
         .agg(F.bool_or(F.col(id_col) != F.col("component_id")).alias("copy"), F.count(F.lit(1)).alias("rows"))
         .where("copy or rows > 1")
         .select(F.col(id_col), F.col("copy").alias("__copy"))
-        .checkpoint()
     )
     marked = docs.join(marks, id_col, "left").select(*[docs[c] for c in docs.columns], "__copy")
     repeated = marked.where("not __copy").dropDuplicates([id_col])

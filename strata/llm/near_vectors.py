@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.cover_tree import CoverTree, close_pairs
+from strata.llm.stored import stored
 
 # Vectors that a cell should hold; larger cells are split into parts.
 CELL_ROWS = 500
@@ -61,14 +62,13 @@ def near_vectors(
         F.when(usable, F.concat_ws("/", F.size(vector_col), label_col)).alias("label"),
         F.when(usable, vector).alias("vector"),
     )
-    nodes = (
+    nodes = stored(
         rows.where("label is not null")
         .groupBy("label", "vector")
         .agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()
     )
-    found = _meet(_deal(nodes, cosine), cosine).checkpoint()
+    found = stored(_meet(_deal(nodes, cosine), cosine))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = roots.join(nodes.select("node", "least"), "node")
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))

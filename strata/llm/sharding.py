@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.stored import stored
+
 # Blocks that one shard's share of the bytes is cut into. More blocks balance better.
 BLOCKS_PER_SHARD = 64
 
@@ -103,10 +105,9 @@ def assign_shards(docs: DataFrame, shards: int, text_col: str = "text", id_col:
         for frame in frames:
             yield frame.assign(block=[first + bins.put(size) for size in frame["bytes"]])
 
-    blocks = (
+    blocks = stored(
         runs.sortWithinPartitions(F.desc("bytes"), "__text", "__run")
         .mapInPandas(to_blocks, "__text long, bytes long, __runs int, __run int, block long")
-        .checkpoint()
     )
     sizes = blocks.groupBy("block").agg(F.sum("bytes").alias("bytes")).orderBy("block").collect()
     dealt = fill_shards([r["bytes"] for r in sizes], shards)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.stored import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -71,7 +73,7 @@ def sweep(points: DataFrame, ends: DataFrame) -> DataFrame:
         points.select("key", F.lit(None).cast(stack_type).alias("stack"), F.lit(True).alias("point"))
     )
     # Stored once, so that both passes see the same ranges also after a lost executor.
-    dealt = both.repartitionByRange("key").withColumn("range", F.spark_partition_id()).checkpoint()
+    dealt = stored(both.repartitionByRange("key").withColumn("range", F.spark_partition_id()))
     left_open = dealt.groupBy("range").agg(F.max_by("stack", F.when(~F.col("point"), F.col("key"))).alias("last"))
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = left_open.select("range", F.last("last", ignorenulls=True).over(before).alias("carried"))
