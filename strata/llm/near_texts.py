@@ -13,14 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.parity_sketch import Bands, shingle_set, signatures, sketch
-from strata.llm.quality import words
+from strata.llm.parity_sketch import Bands, shingle_sets, signatures, sketch
 from strata.llm.stored import stored
-from strata.llm.url_rules import LOWER, UPPER
 
 SETS = "id long, size int, low long, high long, brief binary, sketch binary"
 
@@ -28,6 +26,8 @@ SETS = "id long, size int, low long, high long, brief binary, sketch binary"
 # one that still tells long texts apart, for pairs that pass the first.
 BRIEF_WORDS, SKETCH_WORDS = 8, 32
 
+# Characters of the texts whose sets are built together.
+PART_CHARS = 1_000_000
 # Texts of one block that are compared in one place; fuller blocks are dealt to several.
 PART_ROWS = 2048
 # Size of the filter that finds the texts whose sets are needed.
@@ -36,9 +36,11 @@ FILTER_BITS = 1 << 20
 MAX_SEEN = 500_000
 
 
-def word_hashes(text: Column) -> Column:
-    """A hash of each word of the text, A-Z in lower case."""
-    return F.transform(words(F.translate(text, UPPER, LOWER)), lambda w: F.xxhash64(w))
+def _in_parts(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of ``frame`` in order, a few at a time: at most 256, fewer of long texts."""
+    part = frame["text"].str.len().fillna(0).cumsum() // PART_CHARS + np.arange(len(frame)) // 256
+    for _, rows in frame.groupby(part.to_numpy(), sort=False):
+        yield rows
 
 
 def near_texts(
@@ -54,30 +56,29 @@ def near_texts(
     compared by 64-bit hash.
     """
     bands = Bands(percent)
-    hashed = docs.select(F.col(id_col).cast("long").alias("id"), word_hashes(F.col(text_col)).alias("words"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (part for whole in frames for part in _in_parts(whole)):
             rows = []
-            for own, w in zip(frame["id"], frame["words"], strict=True):
-                s = shingle_set(w, shingle)
+            for own, s in zip(frame["id"], shingle_sets(frame["text"], shingle), strict=True):
                 both = np.array([np.bitwise_xor.reduce(s), (s >> np.uint64(1)).sum()], np.uint64).view(np.int64)
                 rows.append((own, len(s), *both, *(sketch(s, n).tobytes() for n in (BRIEF_WORDS, SKETCH_WORDS))))
             yield pd.DataFrame(rows, columns=["id", "size", "low", "high", "brief", "sketch"]).astype({"id": "Int64"})
 
-    sets = stored(hashed.mapInPandas(describe, SETS))
+    sets = stored(texts.mapInPandas(describe, SETS))
     filled = sets.where("size > 0 and id is not null")
     # Exact copies hang on the least of their ids, which stands for them from here on.
     copies = filled.groupBy("size", "low", "high").agg(F.min("id").alias("least"))
     same = filled.join(copies, ["size", "low", "high"]).select(F.col("id").alias("a"), F.col("least").alias("b"))
     sketches = filled.groupBy("id", "size").agg(F.first("brief").alias("brief"), F.first("sketch").alias("sketch"))
 
-    shared = stored(_shared_blocks(hashed.where("id is not null"), bands, shingle))
+    shared = stored(_shared_blocks(texts.where("id is not null"), bands, shingle))
     first = _similar_sketches(shared.select(F.col("node").alias("a"), F.col("leader").alias("b")), sketches, bands)
-    links = _verified(first, hashed, shingle, percent).unionByName(same)
+    links = _verified(first, texts, shingle, percent).unionByName(same)
     near = stored(connected_components(links))
     rest = _similar_sketches(_still_apart(shared, near, sketches, bands), sketches, bands)
-    rest = _verified(rest, hashed, shingle, percent)
+    rest = _verified(rest, texts, shingle, percent)
     of = lambda name, base: near.select(F.col("node").alias(name), F.col("component").alias(base))
     apart = rest.join(of("a", "x"), "a", "left").join(of("b", "y"), "b", "left")
     merged = connected_components(apart.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
@@ -94,25 +95,23 @@ def near_texts(
     )
 
 
-def _shared_blocks(hashed: DataFrame, bands: Bands, shingle: int) -> DataFrame:
+def _shared_blocks(texts: DataFrame, bands: Bands, shingle: int) -> DataFrame:
     """(block, node, leader) for each text in a block that another text has too."""
 
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for frame in frames:
-            for at in range(0, len(frame), 256):
-                part, ids, blocks = frame.iloc[at : at + 256], [], []
-                for own, w in zip(part["id"], part["words"], strict=True):
-                    s = shingle_set(w, shingle)
-                    key = hash((len(s), int(np.bitwise_xor.reduce(s)), int((s >> np.uint64(1)).sum())))
-                    if len(s) and key not in seen:
-                        seen.add(key)
-                        blocks.append(signatures(s, bands))
-                        ids.append(np.full(len(blocks[-1]), own))
-                if len(seen) > MAX_SEEN:
-                    seen.clear()
-                if ids:
-                    yield pd.DataFrame({"block": np.concatenate(blocks).view(np.int64), "node": np.concatenate(ids)})
+        for part in (part for whole in frames for part in _in_parts(whole)):
+            ids, blocks = [], []
+            for own, s in zip(part["id"], shingle_sets(part["text"], shingle), strict=True):
+                key = hash((len(s), int(np.bitwise_xor.reduce(s)), int((s >> np.uint64(1)).sum())))
+                if len(s) and key not in seen:
+                    seen.add(key)
+                    blocks.append(signatures(s, bands))
+                    ids.append(np.full(len(blocks[-1]), own))
+            if len(seen) > MAX_SEEN:
+                seen.clear()
+            if ids:
+                yield pd.DataFrame({"block": np.concatenate(blocks).view(np.int64), "node": np.concatenate(ids)})
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Only the first text of each block is kept, so a crowded block takes no more room.
@@ -148,7 +147,7 @@ def _shared_blocks(hashed: DataFrame, bands: Bands, shingle: int) -> DataFrame:
         if waiting:
             yield settle()
 
-    sent = hashed.mapInPandas(send, "block long, node long")
+    sent = texts.mapInPandas(send, "block long, node long")
     return sent.repartition("block").mapInPandas(gather, "block long, node long, leader long")
 
 
@@ -183,21 +182,30 @@ def _possible(size_a: np.ndarray, size_b: np.ndarray, a: np.ndarray, b: np.ndarr
 
 def _still_apart(shared: DataFrame, near: DataFrame, sketches: DataFrame, bands: Bands) -> DataFrame:
     """Possible pairs of texts that share a block and are not in one component yet."""
-    members = shared.select("block", "node").distinct().join(near, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    mixed = (
-        members.groupBy("block")
-        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("n"))
-        .where("x < y")
-        .select("block", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+    of = lambda name, base: near.select(F.col("node").alias(name), F.col("component").alias(base))
+    # Few pairs of a text and the first of its block tell which blocks are mixed.
+    split = (
+        shared.where("node != leader")
+        .select("node", "leader")
+        .distinct()
+        .join(of("node", "x"), "node", "left")
+        .join(of("leader", "y"), "leader", "left")
+        .where(F.coalesce("x", "node") != F.coalesce("y", "leader"))
+        .select("node", "leader")
     )
+    mixed = shared.join(split, ["node", "leader"], "left_semi").select("block").distinct()
+    members = stored(shared.select("block", "node").join(mixed, "block", "left_semi"))
+    crowded = members.groupBy("block").count().where(F.col("count") > PART_ROWS)
+    crowded = crowded.select("block", F.ceil(F.col("count") / PART_ROWS).cast("int").alias("parts"))
     # A crowded block is dealt to parts, and each two of its parts meet in one place.
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    about = sketches.select(F.col("id").alias("node"), "size", "brief").join(near, "node", "left")
     places = (
-        members.join(mixed, "block")
+        members.join(crowded, "block", "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .join(sketches.select(F.col("id").alias("node"), "size", "brief"), "node")
+        .join(about.withColumn("component", F.coalesce("component", "node")), "node")
         .select(
             "block",
             F.least("own", "other").alias("p"),
@@ -249,7 +257,7 @@ def _pairs_in_places(rows: pd.DataFrame, bands: Bands) -> pd.DataFrame:
     return pd.DataFrame(pairs, columns=["a", "b"])
 
 
-def _verified(pairs: DataFrame, hashed: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough.
 
     Sets are built again for the texts that the pairs name. A filter of fixed size drops
@@ -265,14 +273,14 @@ def _verified(pairs: DataFrame, hashed: DataFrame, shingle: int, percent: int) -
     def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wanted = np.unpackbits(packed).astype(bool)
         for frame in frames:
-            own = frame[wanted[frame["bit"].to_numpy()]]
-            sets = [shingle_set(w, shingle).view(np.int64) for w in own["words"]]
-            yield pd.DataFrame({"id": own["id"], "set": pd.Series(sets, own.index, dtype=object)})
+            for own in _in_parts(frame[wanted[frame["bit"].to_numpy()]]):
+                sets = [s.view(np.int64) for s in shingle_sets(own["text"], shingle)]
+                yield pd.DataFrame({"id": own["id"], "set": pd.Series(sets, own.index, dtype=object)})
 
-    source = hashed.where("id is not null").select("id", "words", bit.alias("bit"))
+    source = texts.where("id is not null").select("id", "text", bit.alias("bit"))
     sets = source.mapInPandas(build, "id long, set array<long>").join(named, "id", "left_semi")
     shared = F.size(F.array_intersect("x", "y"))
-    return (
+    return stored(
         pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("set").alias("y")), "b")
         .where(100 * shared >= percent * (F.size("x") + F.size("y") - shared))

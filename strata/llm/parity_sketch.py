@@ -11,8 +11,31 @@ cut by size bands. A set takes part in its own band and in the next one up.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 import numpy as np
 
+_SPACE = re.compile(rb"[\x20\x09-\x0d]")
+_IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
+# A random number for each byte, A-Z as a-z, and the base of the polynomial over them.
+_BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64)
+_BYTES[65:91] = _BYTES[97:123]
+_BASE = 0x9E3779B97F4A7C17
+# Bytes whose words are hashed at once; a longer word is taken whole.
+PIECE_BYTES = 1 << 18
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
+_UP, _DOWN = (_powers(b, 2 * PIECE_BYTES) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     """A well-spread 64-bit hash of each number."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -20,16 +43,54 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(words: np.ndarray, length: int) -> np.ndarray:
-    """Distinct hashes of runs of ``length`` words, from the words' hashes; of all if fewer."""
-    if not len(words):
-        return np.empty(0, np.uint64)
-    h = words.astype(np.uint64)
-    runs = max(len(h) - length + 1, 1)
-    out = np.full(runs, min(len(h), length), np.uint64)
-    for i in range(min(length, len(h))):
-        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + h[i : i + runs])
-    return np.unique(out)
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a UTF-8 text starts, and its hash with A-Z in lower case."""
+    starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    at = 0
+    while at < len(text):
+        space = _SPACE.search(text, at + PIECE_BYTES)
+        end = space.end() if space else len(text)
+        own = np.frombuffer(text, np.uint8, end - at, at)
+        up, down = _UP, _DOWN
+        if len(own) > len(up):
+            up, down = (_powers(b, len(own)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        edges = np.flatnonzero(np.diff(_IS_SPACE[own], prepend=True, append=True))
+        first, last = edges[::2], edges[1::2]
+        sums = np.zeros(len(own) + 1, np.uint64)
+        np.cumsum(_BYTES[own] * up[: len(own)], out=sums[1:])
+        starts.append(first + at)
+        hashes.append(_mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64)))
+        at = end
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each run of ``length`` words."""
+    n = len(words) - length + 1
+    out = np.full(n, length, np.uint64)
+    for i in range(length):
+        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n])
+    return out
+
+
+def shingle_sets(texts: Sequence[str | None], length: int) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its runs of ``length`` words.
+
+    A text with fewer words has one run of them all; one without words, or null, has none.
+    """
+    raw = [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
+    ends = np.cumsum([len(r) + 1 for r in raw])
+    starts, words = word_hashes(b"\n".join(raw))
+    last = np.searchsorted(starts, ends).tolist()
+    runs = _runs(words, length) if len(words) >= length else words[:0]
+    sets = []
+    for first, end in zip([0, *last], last, strict=False):
+        if end - first >= length:
+            own = np.sort(runs[first : end - length + 1])
+            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])])
+        else:
+            sets.append(_runs(words[first:end], end - first) if end > first else words[:0])
+    return sets
 
 
 class Bands:
