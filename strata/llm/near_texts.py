@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.parity_sketch import Bands, shingle_sets, signatures, sketch
+from strata.llm.parity_sketch import Bands, folded, shingle_sets, signatures, sketch, sketch_words
 from strata.llm.stored import stored
 
 SETS = "id long, size int, low long, high long, brief binary, sketch binary"
 
-# 64-bit words of the sketches: a brief one that goes along with every shared block, and
-# one that still tells long texts apart, for pairs that pass the first.
-BRIEF_WORDS, SKETCH_WORDS = 8, 32
+# 64-bit words of the brief sketch that goes along with every shared block. Pairs that pass
+# it are compared by sketches that grow with the text, since short ones fill up.
+BRIEF_WORDS = 8
 
 # Characters of the texts whose sets are built together.
 PART_CHARS = 1_000_000
@@ -63,7 +63,7 @@ def near_texts(
             rows = []
             for own, s in zip(frame["id"], shingle_sets(frame["text"], shingle), strict=True):
                 both = np.array([np.bitwise_xor.reduce(s), (s >> np.uint64(1)).sum()], np.uint64).view(np.int64)
-                rows.append((own, len(s), *both, *(sketch(s, n).tobytes() for n in (BRIEF_WORDS, SKETCH_WORDS))))
+                rows.append((own, len(s), *both, *(sketch(s, n).tobytes() for n in (BRIEF_WORDS, sketch_words(len(s))))))
             yield pd.DataFrame(rows, columns=["id", "size", "low", "high", "brief", "sketch"]).astype({"id": "Int64"})
 
     sets = stored(texts.mapInPandas(describe, SETS))
@@ -71,7 +71,7 @@ def near_texts(
     # Exact copies hang on the least of their ids, which stands for them from here on.
     copies = filled.groupBy("size", "low", "high").agg(F.min("id").alias("least"))
     same = filled.join(copies, ["size", "low", "high"]).select(F.col("id").alias("a"), F.col("least").alias("b"))
-    sketches = filled.groupBy("id", "size").agg(F.first("brief").alias("brief"), F.first("sketch").alias("sketch"))
+    sketches = filled.groupBy("id", "size", "low", "high").agg(F.first("brief").alias("brief"), F.first("sketch").alias("sketch"))
 
     shared = stored(_shared_blocks(texts.where("id is not null"), bands, shingle))
     first = _similar_sketches(shared.select(F.col("node").alias("a"), F.col("leader").alias("b")), sketches, bands)
@@ -156,8 +156,13 @@ def _similar_sketches(pairs: DataFrame, sketches: DataFrame, bands: Bands) -> Da
 
     @F.pandas_udf("boolean")
     def possible(size_a: pd.Series, size_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (a, b))
-        return pd.Series(_possible(size_a.to_numpy(), size_b.to_numpy(), left, right, bands))
+        lengths = np.minimum(a.map(len), b.map(len)).to_numpy() // 8
+        out = np.zeros(len(a), bool)
+        for words in np.unique(lengths):
+            at = np.flatnonzero(lengths == words)
+            left, right = (np.stack([folded(x, words) for x in own.iloc[at]]) for own in (a, b))
+            out[at] = _possible(size_a.to_numpy()[at], size_b.to_numpy()[at], left, right, bands)
+        return pd.Series(out)
 
     side = lambda name: sketches.select(
         F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}")

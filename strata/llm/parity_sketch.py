@@ -149,3 +149,13 @@ def sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     """The parity of 64 * ``words`` bits; it differs in no more places than the sets do."""
     bits = np.bincount((shingles & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words)
     return np.packbits((bits & 1).astype(np.uint8)).view(np.uint64)
+
+
+def sketch_words(size: int) -> int:
+    """Words of a sketch with a bit for each shingle, a power of two and 32 at least."""
+    return max(32, 1 << (-(-size // 64) - 1).bit_length())
+
+
+def folded(own: bytes, words: int) -> np.ndarray:
+    """The shorter sketch of ``words`` words that a longer one of the same set holds."""
+    return np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, words))
