@@ -27,6 +27,7 @@ from strata.llm import (
     url_rules,
 )
 from strata.llm.components import connected_components
+from strata.llm.parity_sketch import PIECE_BYTES, folded, shingle_sets, sketch, sketch_words
 from strata.session import run_dir
 
 WORDS = "river stone cloud amber field north lamp quiet glass road seven winter bread music paper tower".split()
@@ -75,6 +76,26 @@ def test_near_texts(docs):
     assert sorted(kept, key=str) == sorted([1, 2, 3, 4, 6, 8, 9, 11, None], key=str)
 
 
+def test_shingle_sets_and_sketches():
+    long_word = "x" * (3 * PIECE_BYTES)
+    texts = [None, "", " \n", "a", "A", "a b c d e f", "A\tB  c\nd e f", "z b c d e f", "ä é", f"{long_word} {long_word}y", "a " * 9]
+    sets = shingle_sets(texts, 5)
+    assert [len(s) for s in sets] == [0, 0, 0, 1, 1, 2, 2, 2, 1, 1, 1]
+    assert sets[3] == sets[4] and (sets[5] == sets[6]).all()
+    assert len(np.intersect1d(sets[5], sets[7])) == 1
+    many = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 9000, np.uint64))
+    whole = sketch(many, sketch_words(len(many)))
+    assert (folded(whole.tobytes(), 32) == sketch(many, 32)).all()
+
+
+def test_near_copies_of_long_texts(spark):
+    # Made-up words; the second text shares nine tenths of the first's shingles, the third half of them all.
+    words = [f"w{i}" for i in range(12_000)]
+    texts = [" ".join(words), " ".join(words[:10_800]), " ".join(words[:8_000] + [f"v{i}" for i in range(4_000)])]
+    found = near_texts.near_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {0: 0, 1: 0, 2: 2}
+
+
 def test_near_texts_at_the_threshold(spark):
     """Sets of 8 and 6 runs: 6 of 8 in common is exactly three quarters."""
     words = [f"w{i}" for i in range(12)]
