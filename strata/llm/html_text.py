@@ -1,12 +1,12 @@
 """Main text of web pages, with the template deduced from pages of the same host.
 
-A page is read as tokens: containers such as ``div.content`` and whole blocks of text,
-each in its place in the page. Tokens with the same occurrence vector (how often each of
-the host's pages holds them) form an equivalence class. Classes found on every page are
-the template; they nest by their containers. Fixed text in them is dropped, the container
-that holds the article's text is picked once for the host, and what remains in its slots
-is the page's own text. Blocks that share a vector on only some pages stay, because an
-article that was published twice looks just like that.
+A page is read as containers such as ``div.content`` and whole blocks of text inside them.
+Text belongs to the template if at least half of the different pages that have its
+container show it there. A notice on half of the pages, the parts of a second layout and
+text on every page are found alike, and broken pages do not hide them. The containers that
+hold the article are picked by a vote of the host's pages, and what remains in them is
+the page's own text. Text on few pages stays, because a passage that several articles
+quote looks just like that; an article that was published again counts once.
 """
 
 from __future__ import annotations
@@ -21,10 +21,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.stored import stored
 from strata.llm.url_rules import url_host
 
-# A host needs so many different pages before text that all of them share is template.
+# Text must be on so many different pages of a host to be template, and on this share of
+# those that have its container.
 MIN_PAGES = 8
+MIN_SHARE = 0.5
 
 _RAW = "script|style|noscript|template|svg|textarea|select|iframe|object|button|title"
 _TOKEN = re.compile(
@@ -37,6 +40,7 @@ _CONTAINERS = frozenset(
     "html head body div section article main nav header footer aside form fieldset ul ol dl table figure details".split()
 )
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption blockquote pre address hr figcaption summary".split())
+_NAMED = re.compile(r"(article|main)\b")
 _ASIDE = frozenset("head nav footer aside form fieldset".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion menu menubar nav navbar "
@@ -95,94 +99,88 @@ def blocks(html: str) -> Iterator[Block]:
     yield from flush()
 
 
-def text_token(block: Block) -> int:
-    """A text block's identity within its host: its containers and its words."""
-    digest = blake2b("\0".join((*block.path, block.text)).encode("utf-8", "replace"), digest_size=8)
+def text_token(path: tuple[str, ...], text: str = "") -> int:
+    """The identity of a text block within its host, or of a container if there is no text."""
+    digest = blake2b("\0".join((*path, text)).encode("utf-8", "replace"), digest_size=8)
     return int.from_bytes(digest.digest(), "little", signed=True)
 
 
-TOKENS = "host string, container string, text long, vector long, chars long, depth int, pages long"
+def main_container(found: list[Block]) -> str | None:
+    """The longest article or main element, else the innermost container with nine tenths of the text."""
+    chars: dict[tuple[str, ...], int] = {}
+    for block in found:
+        for depth in range(1, len(block.path) + 1):
+            path = block.path[:depth]
+            chars[path] = chars.get(path, 0) + len(block.text)
+    named = [path for path in chars if _NAMED.match(path[-1])]
+    if named:
+        return ">".join(max(named, key=lambda path: (chars[path], path)))
+    total = sum(len(block.text) for block in found)
+    return ">".join(max((path for path in chars if chars[path] >= 0.9 * total), key=len, default=())) or None
 
 
-def shared_tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each host of a task, the tokens that all its pages there hold.
+PAGES = "host string, page long, main string, texts array<long>, containers array<long>"
 
-    A token missing from one page cannot belong to a class that spans the host, so each
-    further page only narrows the candidates: memory is that of one page for each host.
-    """
-    hosts: dict[str, dict] = {}
+
+def page_tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each page with text: a hash of it, its main container, and its different text
+    blocks with the container of each. A container also stands as a text of its own."""
     for frame in frames:
-        for host, page, html in zip(frame["host"], frame["page"], frame["html"], strict=True):
-            found: dict[tuple, list] = {("", 0): [1, 0, 0]}  # the page itself
-            for block in blocks(html or ""):
-                keys = [(">".join(block.path[: d + 1]), 0) for d in range(len(block.path))]
-                for depth, key in enumerate([*keys, ("", text_token(block))], 1):
-                    entry = found.setdefault(key, [0, 0, depth])
-                    entry[0] += 1
-                    entry[1] += 0 if block.aside else len(block.text)
-            known = hosts.get(host)
-            hosts[host] = {
-                key: (old[0] ^ hash((page, times)), old[1] + chars, depth, old[3] + 1)
-                for key, (times, chars, depth) in found.items()
-                if (old := (0, 0, 0, 0) if known is None else known.get(key)) is not None
-            }
-    rows = [(host, *key, *seen) for host, own in hosts.items() for key, seen in own.items()]
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in TOKENS.split(", ")])
+        rows = []
+        for host, html in zip(frame["host"], frame["html"], strict=True):
+            found = [b for b in blocks(html or "") if not b.aside]
+            if found:
+                tokens = [(text_token(b.path, b.text), text_token(b.path)) for b in found]
+                page = hash(tuple(t for t, _ in tokens))
+                texts, containers = zip(*{*tokens, *((c, c) for _, c in tokens)}, strict=True)
+                rows.append((host, page, main_container(found), texts, containers))
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAGES.split(", ")])
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """(host, fixed, main): each host's template text and the container of its articles.
+    """(host, fixed, mains): each host's template text and the containers of its articles.
 
-    ``pages`` has ``host``, ``page`` (a hash of the content) and ``html``. ``main`` is an
-    article or main element that every page has, else the innermost container with nine
-    tenths of the text that is not set aside.
+    ``pages`` has ``host`` and ``html``. ``mains`` are the containers that eight different
+    pages or most pages of the host name as their main one, the best first.
     """
-    tokens = (
-        pages.mapInPandas(shared_tokens, TOKENS)
-        .groupBy("host", "container", "text")
-        .agg(
-            F.bit_xor("vector").alias("vector"),
-            F.sum("chars").alias("chars"),
-            F.max("depth").alias("depth"),
-            F.sum("pages").alias("pages"),
-        )
-    )
-    counts = pages.groupBy("host").agg(
-        F.count(F.lit(1)).alias("all_pages"), F.approx_count_distinct("page").alias("different")
+    different = stored(pages.mapInPandas(page_tokens, PAGES).dropDuplicates(["host", "page"]))
+    common = stored(
+        different.select("host", F.explode(F.arrays_zip("texts", "containers")).alias("token"))
+        .groupBy("host", F.col("token.texts").alias("text"), F.col("token.containers").alias("container"))
+        .agg(F.count(F.lit(1)).alias("pages"))
+        .where(F.col("pages") >= MIN_PAGES)
     )
-    classes = (
-        tokens.join(counts, "host")
-        .where("pages = all_pages")
-        .groupBy("host", "vector", "different")
-        .agg(F.collect_list(F.struct("container", "text", "chars", "depth")).alias("tokens"))
+    holders = common.where("text = container").select("host", "container", F.col("pages").alias("all_pages"))
+    fixed = (
+        common.where("text != container")
+        .join(holders, ["host", "container"])
+        .where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+        .groupBy("host")
+        .agg(F.collect_list("text").alias("fixed"))
     )
-    template = classes.groupBy("host", "different").agg(F.flatten(F.collect_list("tokens")).alias("tokens"))
-    holders = F.filter("tokens", lambda t: (t["container"] != "") & (t["chars"] > 0))
-    total = F.array_max(F.transform(holders, lambda t: t["chars"]))
-    ranked = F.transform(
-        F.filter(holders, lambda t: t["container"].rlike(r"(^|>)(article|main)[^>]*$") | (t["chars"] >= 0.9 * total)),
-        lambda t: F.struct(
-            t["container"].rlike(r"(^|>)(article|main)[^>]*$").alias("named"),
-            F.when(t["container"].rlike(r"(^|>)(article|main)[^>]*$"), t["chars"]).otherwise(t["depth"]).alias("rank"),
-            t["container"].alias("container"),
-        ),
-    )
-    texts = F.transform(F.filter("tokens", lambda t: t["text"] != 0), lambda t: t["text"])
-    return template.select(
-        "host",
-        F.when(F.col("different") >= MIN_PAGES, texts).otherwise(F.array().cast("array<long>")).alias("fixed"),
-        F.array_max(ranked)["container"].alias("main"),
+    votes = different.groupBy("host", "main").agg(F.count(F.lit(1)).alias("votes"))
+    counts = different.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    named = F.col("main").rlike(r"(^|>)(article|main)\b[^>]*$")
+    mains = (
+        votes.join(counts, "host")
+        .where((F.col("votes") >= MIN_PAGES) | (2 * F.col("votes") > F.col("all_pages")))
+        .where("main is not null")
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list(F.struct(named.alias("named"), "votes", "main")), asc=False)["main"].alias("mains"))
     )
+    return mains.join(fixed, "host", "full")
 
 
-def own_text(html: str | None, fixed: set[int], main: str | None) -> str:
+def own_text(html: str | None, fixed: set[int], mains: list[str]) -> str:
     """The page's text in the template's main slot, one line for each block."""
     found = [b for b in blocks(html or "") if not b.aside]
-    inside = [b for b in found if main and f"{'>'.join(b.path)}>".startswith(f"{main}>")]
-    if not inside:  # a page without the host's usual container
-        named = [b for b in found if any(re.match("(article|main)\\b", label) for label in b.path)]
-        inside = named or found
-    return "\n".join(b.text for b in inside if not fixed or text_token(b) not in fixed)
+    paths = [f"{'>'.join(b.path)}>" for b in found]
+    for main in mains:
+        if inside := [b for b, path in zip(found, paths, strict=True) if path.startswith(f"{main}>")]:
+            break
+    else:  # a page without the host's usual containers
+        inside = [b for b in found if any(map(_NAMED.match, b.path))] or found
+    return "\n".join(b.text for b in inside if not fixed or text_token(b.path, b.text) not in fixed)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url") -> DataFrame:
@@ -195,17 +193,18 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
     """
     kept = [c for c in pages.columns if c.lower() not in (html_col.lower(), "text")]
     source = pages.withColumns({"__host": url_host(F.col(url_col)), "__html": F.col(html_col).cast("string")})
-    templates = deduce_templates(
-        source.select(F.col("__host").alias("host"), F.xxhash64("__html").alias("page"), F.col("__html").alias("html"))
-    )
+    templates = deduce_templates(source.select(F.col("__host").alias("host"), F.col("__html").alias("html")))
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, fixed, main in batches:
+        for html, fixed, mains in batches:
             yield pd.Series(
-                [own_text(h, set() if f is None else set(f), m) for h, f, m in zip(html, fixed, main, strict=True)]
+                [
+                    own_text(h, set() if f is None else set(f), [] if m is None else list(m))
+                    for h, f, m in zip(html, fixed, mains, strict=True)
+                ]
             )
 
     return source.join(templates.withColumnRenamed("host", "__host"), "__host", "left").select(
-        *[F.col(f"`{c}`") for c in kept], extract("__html", "fixed", "main").alias("text")
+        *[F.col(f"`{c}`") for c in kept], extract("__html", "fixed", "mains").alias("text")
     )

@@ -148,6 +148,10 @@ def test_main_text_without_template(spark):
     assert found == {f"http://a.com/{i}": f"Title {i}\nOne & two {i}" for i in range(12)}
     odd = html_text.extract_main_text(spark.createDataFrame(rows[12:], "url string, html string"))
     assert [r["text"] for r in odd.collect()] == ["", ""]
+    # Pages without text among the others do not hide the template.
+    broken = [*rows[:13], ("http://a.com/y", ""), ("http://a.com/z", "<html><bo")]
+    mixed = dict(html_text.extract_main_text(spark.createDataFrame(broken, "url string, html string")).collect())
+    assert mixed == found | {"http://a.com/x": "", "http://a.com/y": "", "http://a.com/z": ""}
 
 
 def test_grammar_round_trip():
