@@ -154,6 +154,22 @@ def test_main_text_without_template(spark):
     assert mixed == found | {"http://a.com/x": "", "http://a.com/y": "", "http://a.com/z": ""}
 
 
+def test_template_parts_on_some_pages(spark):
+    # Made-up pages: a notice on half of them, a second layout with an advert of its own,
+    # a sentence that few articles quote, and one article published ten times.
+    first = "<body><div class=text><p>Story {0} {1}</p>{2}</div><div class=x1><p>Offer {0}</p></div></body>"
+    second = "<body><div class=story><p>Long tale number {0}</p><p>Buy a boat</p></div></body>"
+    story, notice, quote = "so it went on and on " * 9, "<p>Closed on Monday</p>", "<p>As they say</p>"
+    pages = {f"http://a.com/{i}": first.format(i, story, notice if i % 2 else quote if i < 18 else "") for i in range(40)}
+    pages |= {f"http://a.com/s{i}": second.format(i) for i in range(9)}
+    pages |= {f"http://a.com/r{i}": "<body><div class=again><p>Told again</p></div></body>" for i in range(10)}
+    found = dict(html_text.extract_main_text(spark.createDataFrame(list(pages.items()), "url string, html string")).collect())
+    assert all("Closed" not in text and "boat" not in text for text in found.values())
+    assert found["http://a.com/2"] == f"Story 2 {story.strip()}\nAs they say"
+    assert found["http://a.com/s3"] == "Long tale number 3"
+    assert {found[f"http://a.com/r{i}"] for i in range(10)} == {"Told again"}
+
+
 def test_grammar_round_trip():
     ids = np.random.default_rng(2).zipf(1.3, 60_000).clip(0, 500).astype(np.uint32)
     ids[:3000] = 9
