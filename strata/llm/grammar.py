@@ -10,6 +10,7 @@ import numpy as np
 LEAST_COUNT = 32
 # Times that pairs are counted and replaced; later passes build on the rules of earlier ones.
 PASSES = 2
+_BARRED = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 class Grammar(NamedTuple):
@@ -23,21 +24,22 @@ class Grammar(NamedTuple):
 def compress(ids: np.ndarray, end_id: int) -> Grammar:
     """Replace frequent pairs of ``ids`` by new symbols, pass by pass.
 
-    No pair starts with ``end_id``, so every document starts at a symbol of its own.
-    Overlapping pairs are taken from the left.
+    No pair starts with ``end_id`` or a symbol that ends in it, so every document starts
+    at a symbol of its own. Overlapping pairs are taken from the left.
     """
     first = top = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
+    ends = np.arange(first) == end_id  # whether a symbol's last id is the end
     for _ in range(PASSES):
         if len(symbols) < 2:
             break
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        pairs[symbols[:-1] == end_id] = 0
+        pairs[ends[symbols[:-1]]] = _BARRED
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         counts = np.diff(np.append(starts, len(ordered)))
         frequent = ordered[starts[counts >= LEAST_COUNT]]
-        frequent = frequent[frequent > 0]
+        frequent = frequent[frequent != _BARRED]
         if not len(frequent):
             break
         # A small table of hashes settles most positions before the exact search.
@@ -50,10 +52,13 @@ def compress(ids: np.ndarray, end_id: int) -> Grammar:
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
         taken = (np.arange(len(at)) - run) % 2 == 0
         at, rule = at[taken], rule[taken]
+        used, rule = np.unique(rule, return_inverse=True)
         symbols[at] = top + rule
         symbols = np.delete(symbols, at + 1)
-        rules.append(np.stack([frequent >> np.uint64(32), frequent & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-        top += len(frequent)
+        added = np.stack([frequent[used] >> np.uint64(32), frequent[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        rules.append(added)
+        ends = np.concatenate([ends, ends[added[:, 1]]])
+        top += len(added)
     return Grammar(first, np.concatenate(rules), symbols)
 
 

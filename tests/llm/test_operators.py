@@ -178,6 +178,17 @@ def test_grammar_round_trip():
     assert (grammar.expand(packed, packed.symbols) == ids).all()
 
 
+def test_one_document_of_many_short_copies():
+    # Made-up ids: two documents in turn, the longer one with a passage that repeats.
+    own = [np.array(x, np.uint32) for x in ([9, 2], [7, 9, 7, 9, 2])] * 40
+    packed = grammar.compress(np.concatenate(own), end_id=2)
+    counts = np.array([len(x) for x in own], "<u4")
+    row = {"first": packed.first, "counts": counts.tobytes(), "rules": packed.rules.tobytes(), "symbols": packed.symbols.tobytes()}
+    assert all((token_files.document_ids(row, i) == x).all() for i, x in enumerate(own))
+    same = grammar.compress(np.array([9, 2] * 40, np.uint32), end_id=2)
+    assert len(same.symbols) == 40
+
+
 def test_token_files_round_trip(spark, docs, texts, tokenizers):
     from tokenizers import Tokenizer
 
