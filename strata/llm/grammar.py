@@ -8,8 +8,6 @@ import numpy as np
 
 # A pair must occur this often in a block to be worth a rule.
 LEAST_COUNT = 32
-# Times that pairs are counted and replaced; later passes build on the rules of earlier ones.
-PASSES = 2
 _BARRED = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -22,7 +20,7 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray, end_id: int) -> Grammar:
-    """Replace frequent pairs of ``ids`` by new symbols, pass by pass.
+    """Replace frequent pairs of ``ids`` by new symbols until no pair is frequent.
 
     No pair starts with ``end_id`` or a symbol that ends in it, so every document starts
     at a symbol of its own. Overlapping pairs are taken from the left.
@@ -30,9 +28,7 @@ def compress(ids: np.ndarray, end_id: int) -> Grammar:
     first = top = int(ids.max(initial=0)) + 1
     symbols, rules = ids.astype(np.uint32), [np.empty((0, 2), np.uint32)]
     ends = np.arange(first) == end_id  # whether a symbol's last id is the end
-    for _ in range(PASSES):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         pairs[ends[symbols[:-1]]] = _BARRED
         ordered = np.sort(pairs)

@@ -189,6 +189,14 @@ def test_one_document_of_many_short_copies():
     assert len(same.symbols) == 40
 
 
+def test_long_copies_become_single_symbols():
+    # Made-up ids: one passage of 64 ids a hundred times, and a run of zeros.
+    ids = np.concatenate([np.tile(np.arange(3, 67), 100), np.zeros(4096)]).astype(np.uint32)
+    packed = grammar.compress(ids, end_id=2)
+    assert (grammar.expand(packed, packed.symbols) == ids).all()
+    assert len(packed.symbols) < len(ids) / 40
+
+
 def test_token_files_round_trip(spark, docs, texts, tokenizers):
     from tokenizers import Tokenizer
 
