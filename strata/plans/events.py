@@ -8,9 +8,12 @@ same answer comes out of one batch over the log or a stream of micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import islice
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from strata.session import run_dir
 from strata.sources.applog import parse_app_records
@@ -101,62 +104,116 @@ def message_backlog(ev: DataFrame, bucket: int = SEQ_BUCKET) -> DataFrame:
     )
 
 
-CATALOG_SCHEMA = StructType(
-    [
-        StructField("owner", StringType()),
-        StructField("path", StringType()),
-        StructField("is_file", BooleanType()),
-        StructField("last_seq", LongType()),
-    ]
-)
-
-
-def _fold_catalog(key, pdf):
-    """Apply one owner's sync events in seq order to an in-memory catalogue."""
-    import pandas as pd
-
-    owner = key[0]
-    cat: dict[str, tuple] = {}
-    pdf = pdf.sort_values("seq", kind="mergesort")
-    for seq, msg, path, is_file, new_name in zip(pdf["seq"], pdf["msg"], pdf["path"], pdf["is_file"], pdf["new_name"]):
-        if path is None or (isinstance(path, float) and pd.isna(path)):
-            continue
-        flag = None if is_file is None or (isinstance(is_file, float) and pd.isna(is_file)) else bool(is_file)
-        if msg == "CREATE":
-            if path not in cat:
-                cat[path] = (flag, int(seq))
-        elif msg == "UPDATE":
-            cat[path] = (flag, int(seq))
-        elif msg == "DELETE":
-            if path in cat:
-                prefix = path + "\\"
-                for p in [p for p in cat if p == path or p.startswith(prefix)]:
-                    del cat[p]
-        elif msg == "RENAME":
-            if path in cat and new_name is not None and not (isinstance(new_name, float) and pd.isna(new_name)):
-                head = path.rsplit("\\", 1)[0] + "\\" if "\\" in path else ""
-                target = head + new_name
-                prefix = path + "\\"
-                moved = {p: v for p, v in cat.items() if p == path or p.startswith(prefix)}
-                for p in moved:
-                    del cat[p]
-                for p, (f, _) in moved.items():
-                    cat[target + p[len(path):]] = (f, int(seq))
-    rows = [(owner, p, f, s) for p, (f, s) in cat.items()]
-    return pd.DataFrame(rows, columns=["owner", "path", "is_file", "last_seq"])
+CATALOG_SCHEMA = "owner string, path string, is_file boolean, last_seq long"
+CATALOG_ROWS = 10_000
+
+
+def _apply_sync(tree: dict, seq: int, msg: str, path: str, is_file: bool | None, new_name: str | None) -> None:
+    """Apply one sync event to a tree of path parts; a node's entry lies under the key None."""
+    *above, last = path.split("\\")
+    if msg in ("CREATE", "UPDATE"):
+        node = _node(tree, [*above, last])
+        if msg == "UPDATE" or None not in node:
+            node[None] = (is_file, seq)
+    elif msg == "DELETE" or (msg == "RENAME" and new_name is not None):
+        node = tree
+        for part in above:
+            node = node.get(part, {})
+        if None not in node.get(last, {}):
+            return
+        moved = node.pop(last)
+        if msg == "RENAME":
+            todo = [(_node(tree, [*above, *new_name.split("\\")]), moved)]
+            while todo:
+                into, moved = todo.pop()
+                for part, below in moved.items():
+                    if part is None:
+                        into[None] = (below[0], seq)
+                    else:
+                        todo.append((into.setdefault(part, {}), below))
+
+
+def _node(tree: dict, parts: list[str]) -> dict:
+    for part in parts:
+        tree = tree.setdefault(part, {})
+    return tree
+
+
+def _entries(owner: str, tree: dict) -> Iterator[tuple]:
+    todo = [(part, node) for part, node in tree.items()]
+    while todo:
+        path, node = todo.pop()
+        for part, below in node.items():
+            if part is None:
+                yield owner, path, *below
+            else:
+                todo.append((f"{path}\\{part}", below))
+
+
+def _fold_catalogs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold events that come sorted by owner, group and seq; only the entries present in
+    the current group are held in memory."""
+
+    def entries() -> Iterator[tuple]:
+        current, tree = None, {}
+        for frame in frames:
+            columns = [frame[c] for c in ("owner", "group", "seq", "msg", "path", "is_file", "new_name")]
+            for owner, group, seq, msg, path, is_file, new_name in zip(*columns, strict=True):
+                if (owner, group) != current:
+                    if current:
+                        yield from _entries(current[0], tree)
+                    current, tree = (owner, group), {}
+                _apply_sync(tree, seq, msg, path, None if pd.isna(is_file) else bool(is_file), None if pd.isna(new_name) else new_name)
+        if current:
+            yield from _entries(current[0], tree)
+
+    found = entries()
+    while rows := list(islice(found, CATALOG_ROWS)):
+        yield pd.DataFrame(rows, columns=["owner", "path", "is_file", "last_seq"])
+
+
+def _with_groups(s: DataFrame) -> DataFrame:
+    """Sync events with the ``group`` of an owner's paths that they can affect.
+
+    A folder is the first two parts of a path. It is a group of its own, unless a rename
+    changes its name or a top-level folder above it is renamed or deleted: all such
+    folders of an owner form one group, named by the empty string.
+    """
+
+    def start(path: Column, parts: int) -> Column:
+        return F.substring_index(path, "\\", parts)
+
+    depth = F.size(F.split("path", r"\\"))
+    target = F.when(depth == 1, F.col("new_name")).otherwise(F.concat_ws("\\", start(F.col("path"), 1), "new_name"))
+    renamed = (F.col("msg") == "RENAME") & F.col("new_name").isNotNull()
+    folders = s.where(renamed & (depth == 2)).select("owner", F.explode(F.array("path", start(target, 2))).alias("folder"))
+    tops = s.where((renamed | (F.col("msg") == "DELETE")) & (depth == 1)).select(
+        "owner", F.explode(F.array("path", F.when(renamed, start(target, 1)).otherwise(F.col("path")))).alias("top")
+    )
+    return (
+        s.withColumns({"folder": start(F.col("path"), 2), "top": start(F.col("path"), 1)})
+        .join(folders.distinct().withColumn("__folder", F.lit(True)), ["owner", "folder"], "left")
+        .join(tops.distinct().withColumn("__top", F.lit(True)), ["owner", "top"], "left")
+        .withColumn("group", F.when(F.coalesce("__folder", "__top", F.lit(False)), "").otherwise(F.concat(F.lit("\\"), "folder")))
+        .drop("folder", "top", "__folder", "__top")
+    )
 
 
 def file_catalog(ev: DataFrame) -> DataFrame:
     """Current catalogue per owner from CREATE, UPDATE, DELETE and RENAME events.
 
-    Renames of folders move whole subtrees and do not commute, so each owner's events
-    are folded in seq order by a grouped pandas function; owners are independent and
-    spread over the cluster, and only the needed columns reach Python.
+    Renames of folders move whole subtrees and do not commute, so events that can affect
+    the same paths are folded in seq order. Folders that no rename joins are independent
+    and spread over the cluster, also those of one owner. Events are sorted by Spark and
+    streamed through Python.
     """
     s = ev.where((F.col("channel") == "sync") & F.col("user_name").isNotNull()).select(
         F.col("user_name").alias("owner"), "seq", "msg", "path", "is_file", "new_name"
-    ).dropDuplicates(["owner", "seq"])
-    return s.groupBy("owner").applyInPandas(_fold_catalog, CATALOG_SCHEMA)
+    )
+    # Groups are made from all rows, so they hold whichever of the rows with one seq is kept.
+    once = _with_groups(s).dropDuplicates(["owner", "seq"]).where(F.col("path").isNotNull())
+    groups = once.repartition("owner", "group").sortWithinPartitions("owner", "group", "seq")
+    return groups.mapInPandas(_fold_catalogs, CATALOG_SCHEMA)
 
 
 def folder_access(log: DataFrame):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import events
 from strata.sources.applog import parse_app_records
@@ -92,13 +94,49 @@ def test_catalog_fold(spark):
         ("o", 7, "DELETE", "e\\g.txt", None, None), ("o", 8, "RENAME", "zz", None, "q"),
     ]
     df = spark.createDataFrame(ev_rows, "user_name string, seq long, msg string, path string, is_file boolean, new_name string")
-    from pyspark.sql import functions as F
-
     df = df.withColumn("channel", F.lit("sync"))
     got = sorted((r.path, r.is_file, r.last_seq) for r in events.file_catalog(df).collect())
     assert got == [("e", False, 5), ("e\\f.txt", True, 5), ("h.txt", True, 6)]
 
 
+def _simulate_catalog(rows):
+    cat = {}
+    for _, seq, msg, path, is_file, new_name in sorted(rows, key=lambda r: r[1]):
+        below = [p for p in cat if p == path or p.startswith(path + "\\")] if path in cat else []
+        if msg == "UPDATE" or (msg == "CREATE" and path not in cat):
+            cat[path] = (is_file, seq)
+        elif msg in ("DELETE", "RENAME"):
+            moved = {p: cat.pop(p) for p in below}
+            if msg == "RENAME":
+                target = "\\".join([*path.split("\\")[:-1], new_name])
+                cat.update({target + p[len(path):]: (f, seq) for p, (f, _) in moved.items()})
+    return {(p, *v) for p, v in cat.items()}
+
+
+def test_catalog_of_one_owner_is_spread(spark):
+    # Made-up sync events of two owners, the first without renames of whole folders.
+    rng, rows = random.Random(5), {"o": [], "p": []}
+    for seq in range(6000):
+        owner = rng.choice("op")
+        depth = rng.choice([1, 2, 2, 3, 3, 4, 4]) if owner == "p" else rng.choice([3, 4])
+        path = "\\".join([rng.choice("rrrs"), *(rng.choice("abcdefgh") for _ in range(depth - 1))])
+        msg = rng.choice(["CREATE", "CREATE", "UPDATE", "RENAME", "DELETE"])
+        if depth == 1 and rng.random() < 0.9:
+            msg = "CREATE"
+        rows[owner].append((owner, seq, msg, path, rng.random() < 0.5, rng.choice("abcdefghrs") if msg == "RENAME" else None))
+    columns = "user_name string, seq long, msg string, path string, is_file boolean, new_name string"
+    df = spark.createDataFrame(rows["o"] + rows["p"], columns).withColumn("channel", F.lit("sync"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = events.file_catalog(df).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for owner, own in rows.items():
+        found = [(r.path, r.is_file, r.last_seq) for r in got if r.owner == owner]
+        assert len(found) == len(set(found)) and set(found) == _simulate_catalog(own)
+    assert len({r.task for r in got if r.owner == "o"}) > 1
+
+
 def test_folder_access(spark, sf001):
     acc, _ = events.folder_access(read_table(spark, sf001, "app_log"))
     rows = acc.collect()
