@@ -297,8 +297,23 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` with one row of each group of near copies, the one with the least id.
 
     Texts without near copies stay as they are, those without words and with null ids
-    included; of rows that repeat an id, one stays.
+    included; of rows that repeat both id and text, one stays. Different texts that share
+    an id are judged each on its own.
     """
+    text = F.xxhash64(F.col(text_col).cast("string")).alias("__text")
+    known = docs.where(F.col(id_col).isNotNull()).select(id_col, text)
+    ranges = known.groupBy(id_col).agg(F.min("__text").alias("low"), F.max("__text").alias("high"))
+    if ranges.where("low < high").isEmpty():
+        return _one_of_each_id(docs, id_col, text_col)
+    # Numbers in the order of the ids, one for each text of an id.
+    ordered = known.distinct().repartitionByRange(id_col).sortWithinPartitions(id_col, "__text")
+    numbers = stored(ordered.withColumn("__number", F.monotonically_increasing_id()))
+    numbered = stored(docs.select("*", text).join(numbers, [id_col, "__text"], "left"))
+    return _one_of_each_id(numbered, "__number", text_col).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
+def _one_of_each_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``keep_one_of_each`` for ids that stand for one text each."""
     groups = near_texts(docs, id_col=id_col, text_col=text_col).where(F.col(id_col).isNotNull())
     marks = stored(
         groups.groupBy(id_col)

@@ -76,6 +76,14 @@ def test_near_texts(docs):
     assert sorted(kept, key=str) == sorted([1, 2, 3, 4, 6, 8, 9, 11, None], key=str)
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    # Made-up texts of merged sources: id 5 stands for three texts, one of them a copy of text 2.
+    a, b, c = (prose(i, 60) for i in (21, 22, 23))
+    rows = [(2, a), (5, a), (5, b), (5, b), (5, c), (7, c), (None, a), (8, None)]
+    kept = near_texts.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(2, a), (5, b), (5, c), (None, a), (8, None)], key=str)
+
+
 def test_shingle_sets_and_sketches():
     long_word = "x" * (3 * PIECE_BYTES)
     texts = [None, "", " \n", "a", "A", "a b c d e f", "A\tB  c\nd e f", "z b c d e f", "ä é", f"{long_word} {long_word}y", "a " * 9]
