@@ -8,11 +8,12 @@ folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import html_text, near_texts, near_vectors, packing, personal_data, pieces, quality, sharding, token_files, url_rules
+from strata.llm import html_text, merkle, near_texts, near_vectors, packing, personal_data, pieces, quality, sharding, token_files, url_rules
 from strata.session import run_dir
 from strata.sources.tables import read_table
 
@@ -135,3 +136,31 @@ def quality_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("kept", F.when(failed, F.lit(False)).otherwise(quality.passes(rules, order)))
         .drop("text")
     )
+
+
+def audit_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A drill of the document manifest: rows of which some lost their capitals are audited.
+
+    Every document is proved under the manifest's root. Where 3 divides the checksum of its id,
+    the copy under audit has A-Z in lower case, so only texts without such letters still agree.
+    """
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(c) for c in docs.columns[:-1]]
+    changed = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 0
+    rows = docs.select(
+        "doc_id",
+        "lang",
+        merkle.leaf_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(changed, merkle.leaf_digest(*fields, lowered)).alias("altered"),
+    )
+    proved = merkle.prove_rows(rows, tree="lang", order="doc_id", leaf="leaf")
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.digest(siblings).alias("proof_sha256"),
+        merkle.fold_proof(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
