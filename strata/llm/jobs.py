@@ -13,7 +13,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import html_text, merkle, near_texts, near_vectors, packing, personal_data, pieces, quality, sharding, token_files, url_rules
+from strata.llm import html_text, merkle, near_texts, near_vectors, packing, personal_data, pieces, quality, sharding, token_files, url_rules, vector_codes
 from strata.session import run_dir
 from strata.sources.tables import read_table
 
@@ -164,3 +164,19 @@ def audit_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
         merkle.digest(siblings).alias("proof_sha256"),
         merkle.fold_proof(F.coalesce("altered", "leaf"), F.col("proof")).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A short code for every embedding, with its error and that of all vectors of its label."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = vector_codes.code_vectors(vectors)
+    errors = coded.select(
+        "vec_id",
+        "label",
+        F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        F.aggregate("errors", F.lit(0).cast("long"), lambda total, e: total + e).alias("error"),
+    )
+    labels = errors.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return errors.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    )
