@@ -10,10 +10,10 @@ from __future__ import annotations
 import os
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import html_text, merkle, near_texts, near_vectors, packing, personal_data, pieces, quality, sharding, token_files, url_rules, vector_codes
+from strata.llm import html_text, merkle, near_texts, near_vectors, packing, personal_data, pieces, quality, secrets, sharding, token_files, url_rules, vector_codes
 from strata.session import run_dir
 from strata.sources.tables import read_table
 
@@ -33,6 +33,11 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def written_spans(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def near_duplicate_texts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_texts.near_texts(read_table(spark, base_dir, "documents"))
@@ -76,12 +81,11 @@ def personal_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind))
     usual = F.filter("spans", lambda s: s["by_pattern"])
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return personal_data.with_spans(docs).select(
         "doc_id",
         *[count(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS],
-        F.sha2(written(usual), 256).alias("base_sha256"),
-        written(F.col("spans")).alias("spans"),
+        F.sha2(written_spans(usual), 256).alias("base_sha256"),
+        written_spans(F.col("spans")).alias("spans"),
     )
 
 
@@ -180,3 +184,16 @@ def vector_codes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return errors.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
     )
+
+
+def secrets_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The secrets of every document: counts of each plain kind, and all spans."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    return secrets.with_secrets(docs).select(
+        "doc_id",
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(written_spans(by_pattern), 256).alias("base_sha256"),
+        written_spans(F.col("spans")).alias("spans"),
+    )
