@@ -8,7 +8,7 @@ import numpy as np
 
 # A pair must occur this often in a block to be worth a rule.
 LEAST_COUNT = 32
-_BARRED = np.uint64(0xFFFFFFFFFFFFFFFF)
+BUCKETS = 1 << 18
 
 
 class Grammar(NamedTuple):
@@ -30,18 +30,18 @@ def compress(ids: np.ndarray, end_id: int) -> Grammar:
     ends = np.arange(first) == end_id  # whether a symbol's last id is the end
     while len(symbols) > 1:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        pairs[ends[symbols[:-1]]] = _BARRED
-        ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-        counts = np.diff(np.append(starts, len(ordered)))
-        frequent = ordered[starts[counts >= LEAST_COUNT]]
-        frequent = frequent[frequent != _BARRED]
+        # Counting hashes first leaves only pairs that may be frequent to be sorted.
+        hashes = _hash(pairs)
+        crowded = np.bincount(hashes, minlength=BUCKETS) >= LEAST_COUNT
+        at = np.flatnonzero(crowded[hashes] & ~ends[symbols[:-1]])
+        ordered = np.sort(pairs[at])
+        starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
+        frequent = ordered[starts[np.diff(starts, append=len(ordered)) >= LEAST_COUNT]]
         if not len(frequent):
             break
-        # A small table of hashes settles most positions before the exact search.
-        seen = np.zeros(1 << 16, bool)
-        seen[_hash(frequent)] = True
-        at = np.flatnonzero(seen[_hash(pairs)])
+        crowded[:] = False
+        crowded[_hash(frequent)] = True
+        at = at[crowded[hashes[at]]]
         rule = np.searchsorted(frequent, pairs[at])
         hit = frequent[np.minimum(rule, len(frequent) - 1)] == pairs[at]
         at, rule = at[hit], rule[hit]
@@ -59,7 +59,7 @@ def compress(ids: np.ndarray, end_id: int) -> Grammar:
 
 
 def _hash(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
+    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
 
 
 def expansion_lengths(grammar: Grammar) -> np.ndarray:
