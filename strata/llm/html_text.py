@@ -205,6 +205,7 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "
                 ]
             )
 
-    return source.join(templates.withColumnRenamed("host", "__host"), "__host", "left").select(
-        *[F.col(f"`{c}`") for c in kept], extract("__html", "fixed", "mains").alias("text")
+    templates = templates.select([F.col(c).alias(f"__{c}") for c in templates.columns])
+    return source.join(templates, "__host", "left").select(
+        *[F.col(f"`{c}`") for c in kept], extract("__html", "__fixed", "__mains").alias("text")
     )

@@ -42,6 +42,12 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _octets(address: str) -> bool:
+    """Whether every part of a dotted address is at most 255, however many zeros lead it."""
+    parts = [part.lstrip("0") for part in address.split(".")]
+    return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """All spans in the usual forms, by kind and start. Time is linear in the text."""
     found: list[Span] = []
@@ -54,7 +60,7 @@ def pattern_spans(text: str) -> list[Span]:
             found.append((0, start, m.end()))
             taken = m.end()
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if _octets(m[0]):
             found.append((1, *m.span()))
     for m in _CARD.finditer(text):
         digits = re.sub("[^0-9]", "", m[0])
@@ -130,7 +136,7 @@ def _plausible(kind: int, value: str) -> bool:
     if kind == 0:
         return "@" in value and len(value) >= 5
     if kind == 1:
-        return bool(_IP.fullmatch(value)) and all(int(p) <= 255 for p in value.split("."))
+        return bool(_IP.fullmatch(value)) and _octets(value)
     if kind == 2:
         return 13 <= len(digits) <= 19 and luhn(digits)
     return 9 <= len(digits) <= 15
