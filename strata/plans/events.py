@@ -108,7 +108,7 @@ CATALOG_SCHEMA = "owner string, path string, is_file boolean, last_seq long"
 CATALOG_ROWS = 10_000
 
 
-def _apply_sync(tree: dict, seq: int, msg: str, path: str, is_file: bool | None, new_name: str | None) -> None:
+def apply_sync(tree: dict, seq: int, msg: str, path: str, is_file: bool | None, new_name: str | None) -> None:
     """Apply one sync event to a tree of path parts; a node's entry lies under the key None."""
     *above, last = path.split("\\")
     if msg in ("CREATE", "UPDATE"):
@@ -139,13 +139,14 @@ def _node(tree: dict, parts: list[str]) -> dict:
     return tree
 
 
-def _entries(owner: str, tree: dict) -> Iterator[tuple]:
+def tree_entries(tree: dict) -> Iterator[tuple]:
+    """(path, is_file, last seq) of every entry of a tree."""
     todo = [(part, node) for part, node in tree.items()]
     while todo:
         path, node = todo.pop()
         for part, below in node.items():
             if part is None:
-                yield owner, path, *below
+                yield path, *below
             else:
                 todo.append((f"{path}\\{part}", below))
 
@@ -161,11 +162,11 @@ def _fold_catalogs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for owner, group, seq, msg, path, is_file, new_name in zip(*columns, strict=True):
                 if (owner, group) != current:
                     if current:
-                        yield from _entries(current[0], tree)
+                        yield from ((current[0], *entry) for entry in tree_entries(tree))
                     current, tree = (owner, group), {}
-                _apply_sync(tree, seq, msg, path, None if pd.isna(is_file) else bool(is_file), None if pd.isna(new_name) else new_name)
+                apply_sync(tree, seq, msg, path, None if pd.isna(is_file) else bool(is_file), None if pd.isna(new_name) else new_name)
         if current:
-            yield from _entries(current[0], tree)
+            yield from ((current[0], *entry) for entry in tree_entries(tree))
 
     found = entries()
     while rows := list(islice(found, CATALOG_ROWS)):

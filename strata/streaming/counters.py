@@ -173,7 +173,7 @@ def alert_state(n: int, k: float):
     return step
 
 
-def _write_batch(out: str):
+def write_batch(out: str):
     """foreachBatch sink writing each micro-batch to its own folder, replacing it when
     a batch is replayed after a failure, so every batch lands exactly once."""
 
@@ -194,7 +194,7 @@ def run_daily_totals(spark: SparkSession, source: str, folder: str, delay: str =
     out = f"{folder}/daily"
     query = (
         daily.writeStream.outputMode("update")
-        .foreachBatch(_write_batch(out))
+        .foreachBatch(write_batch(out))
         .option("checkpointLocation", f"{folder}/checkpoint-daily")
         .trigger(availableNow=True)
         .start()
