@@ -192,6 +192,30 @@ def week_over_week_pairs_job(spark: SparkSession, base: str) -> DataFrame:
     return j.select(KEY, TS, "delta", "delta_week_before", (F.col("delta") - F.col("delta_week_before")).alias("change"))
 
 
+def weekly_totals(series: DataFrame) -> DataFrame:
+    """One row per series and one column per ISO week number that occurs, ``Week 2`` before ``Week 10``.
+
+    Equal week numbers of different years count together. A week without readings is null.
+    """
+    week = F.weekofyear(TS)
+    found = sorted(r[0] for r in series.select(week).distinct().collect())  # at most 53
+    wide = series.withColumn("__week", week).groupBy(KEY).pivot("__week", found).agg(F.sum("delta"))
+    return wide.toDF(KEY, *[f"Week {n}" for n in found])
+
+
+def weekly_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """The wide table of weekly totals, written and read back as a row for each of its cells."""
+    path = f"{run_dir(spark, 'weekly_totals')}/wide"
+    weekly_totals(_series(spark, base)).write.parquet(path)
+    wide = spark.read.parquet(path)
+    weeks = wide.columns[1:]
+    if not weeks:
+        return wide.selectExpr(KEY, "0 AS position", "'' AS week_label", "0L AS total").where("false")
+    cells = wide.unpivot(KEY, weeks, "week_label", "total")
+    position = F.array_position(F.array(*map(F.lit, weeks)), F.col("week_label")).cast("int")
+    return cells.select(KEY, position.alias("position"), "week_label", "total")
+
+
 def broadcast_density_job(spark: SparkSession, base: str) -> DataFrame:
     return gaussian_kde(_series(spark, base), [KEY], "delta", points=100, bandwidth="scott", cut=0.0, first_point=0)
 
