@@ -22,8 +22,8 @@ from strata.llm.stored import stored
 
 SETS = "id long, size int, low long, high long, brief binary, sketch binary"
 
-# 64-bit words of the brief sketch that goes along with every shared block. Pairs that pass
-# it are compared by sketches that grow with the text, since short ones fill up.
+# Least 64-bit words of the brief sketch that goes along with every shared block. Pairs that
+# pass it are compared by longer sketches.
 BRIEF_WORDS = 8
 
 # Characters of the texts whose sets are built together.
@@ -63,7 +63,7 @@ def near_texts(
             rows = []
             for own, s in zip(frame["id"], shingle_sets(frame["text"], shingle), strict=True):
                 both = np.array([np.bitwise_xor.reduce(s), (s >> np.uint64(1)).sum()], np.uint64).view(np.int64)
-                rows.append((own, len(s), *both, *(sketch(s, n).tobytes() for n in (BRIEF_WORDS, sketch_words(len(s))))))
+                rows.append((own, len(s), *both, *(sketch(s, n).tobytes() for n in (brief_words(len(s)), sketch_words(len(s))))))
             yield pd.DataFrame(rows, columns=["id", "size", "low", "high", "brief", "sketch"]).astype({"id": "Int64"})
 
     sets = stored(texts.mapInPandas(describe, SETS))
@@ -95,6 +95,15 @@ def near_texts(
     )
 
 
+def brief_words(size: int) -> int:
+    """Words of the brief sketch of a text with ``size`` shingles, a power of two.
+
+    Unrelated texts differ in about half of its bits. With a bit for each 1.25 shingles that
+    is well over what similar texts may differ in, whatever their size.
+    """
+    return max(BRIEF_WORDS, 1 << (-(-size // 80) - 1).bit_length())
+
+
 def _shared_blocks(texts: DataFrame, bands: Bands, shingle: int) -> DataFrame:
     """(block, node, leader) for each text in a block that another text has too."""
 
@@ -245,7 +254,13 @@ def _pairs_in_places(rows: pd.DataFrame, bands: Bands) -> pd.DataFrame:
     place = np.cumsum((rows[["block", "p", "q"]].diff() != 0).any(axis=1).to_numpy())
     node, component, size, own = (rows[c].to_numpy() for c in ("node", "component", "size", "own"))
     once = (rows["p"] == rows["q"]).to_numpy()
-    brief = np.frombuffer(b"".join(rows["brief"]), np.uint64).reshape(len(rows), -1)
+    words = (rows["brief"].str.len() // 8).to_numpy()
+    # All brief sketches that are long enough, folded to each length that occurs.
+    briefs = {}
+    for length in np.unique(words):
+        enough = np.flatnonzero(words >= length)
+        briefs[length] = np.zeros(len(rows), np.int64), np.stack([folded(b, length) for b in rows["brief"].iloc[enough]])
+        briefs[length][0][enough] = np.arange(len(enough))
     found = []
     at = np.arange(len(rows))
     for step in range(1, len(rows)):
@@ -256,7 +271,12 @@ def _pairs_in_places(rows: pd.DataFrame, bands: Bands) -> pd.DataFrame:
         to = at + step
         apart = (component[at] != component[to]) & (once[at] | (own[at] != own[to]))
         i, j = at[apart], to[apart]
-        hit = _possible(size[i], size[j], brief[i], brief[j], bands)
+        hit = np.zeros(len(i), bool)
+        shorter = np.minimum(words[i], words[j])
+        for length in np.unique(shorter):
+            own_length, (row, brief) = shorter == length, briefs[length]
+            x, y = i[own_length], j[own_length]
+            hit[own_length] = _possible(size[x], size[y], brief[row[x]], brief[row[y]], bands)
         found.append(np.stack([np.maximum(node[i[hit]], node[j[hit]]), np.minimum(node[i[hit]], node[j[hit]])], 1))
     pairs = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
     return pd.DataFrame(pairs, columns=["a", "b"])
