@@ -338,6 +338,9 @@ def classify_calls(calls: DataFrame, brokers: DataFrame, stocks: DataFrame, spot
         F.col("__inv").alias("investor_id"),
         F.col("__sell").alias("is_sell"),
         F.when(reason.isNull(), F.round(priced, 2).cast(MONEY)).alias("transaction_value"),
+        F.col("__dollar").alias("is_dollar"),
+        F.col("__amt").alias("amount"),
+        F.col("__spot").alias("spot"),
     )
 
 
@@ -352,6 +355,42 @@ def accepted_trades(classified: DataFrame) -> DataFrame:
     )
 
 
+def investor_holdings(classified: DataFrame, spots: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What every investor holds of each stock traded up to ``as_of``, and the gain so far.
+
+    An order in dollars is worth its amount and moves amount / price shares; an order in shares
+    moves its amount and is worth amount x price. Shares keep 6 decimals and worth 2, rounded
+    trade by trade. Holdings are valued at the stock's last price in ``spots`` (stock_id,
+    spot_date, price) up to ``as_of``; without one, value and gain are null. A pair whose
+    shares come to nothing keeps its row.
+    """
+    # Types in which products and quotients stay exact until they are rounded.
+    amount, price = F.col("amount").cast("decimal(24,6)"), F.col("spot").cast("decimal(13,2)")
+    trades = classified.where(F.col("reason").isNull() & (F.col("trade_date") <= F.lit(as_of)) & (F.col("spot") > 0))
+    sign = F.when(F.col("is_sell"), -1).otherwise(1)
+    moved = trades.select(
+        "investor_id",
+        "stock_id",
+        (sign * F.round(F.when(F.col("is_dollar"), amount / price).otherwise(amount), 6).cast("decimal(24,6)")).alias("shares"),
+        (sign * F.round(F.when(F.col("is_dollar"), amount).otherwise(amount * price), 2).cast("decimal(26,2)")).alias("worth"),
+    )
+    held = moved.groupBy("investor_id", "stock_id").agg(F.sum("shares").alias("shares"), F.sum("worth").alias("net_paid"))
+    last = spots.where(F.col("spot_date") <= F.lit(as_of)).groupBy("stock_id").agg(F.max_by("price", "spot_date").alias("last_price"))
+    value = F.round(F.col("shares").cast("decimal(24,6)") * F.col("last_price").cast("decimal(13,2)"), 2).cast("decimal(37,2)")
+    valued = held.join(last, "stock_id", "left").withColumn("market_value", value)
+    wide = lambda c: F.col(c).cast("decimal(38,2)").alias(c)
+    return valued.withColumn("gain", F.col("market_value") - F.col("net_paid")).select(
+        "investor_id", "stock_id", F.col("shares").cast("decimal(38,6)").alias("shares"), wide("net_paid"),
+        F.col("last_price").cast(MONEY).alias("last_price"), wide("market_value"), wide("gain"),
+    )
+
+
+def investor_holdings_job(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    raw = RawTables.read(spark, base)
+    spots, _ = load_stock_spots(raw.spots, raw.stocks, as_of)
+    return investor_holdings(raw.classified(), spots, as_of)
+
+
 def rejected_calls(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(
         "broker", "date", "stock", "value", F.col("iid").cast("bigint").alias("iid"), "reason", "broker_id"
