@@ -178,6 +178,36 @@ def test_template_parts_on_some_pages(spark):
     assert {found[f"http://a.com/r{i}"] for i in range(10)} == {"Told again"}
 
 
+def test_names_alone_remove_nothing_from_articles(spark):
+    # Made-up pages: one article has parts with telling names; comments recur on all pages.
+    page = "<body class='has-sidebar'><div class=ad>Buy {0}</div><article><h1>Head {0}</h1>{1}<div class=comments><p>Nice {0}</p></div></article></body>"
+    parts = "<p class='alert'>Mind this</p><section id='sharing-economy'><p>Shared cars</p></section>"
+    rows = [(f"http://a.com/{i}", page.format(i, parts if i == 4 else "")) for i in range(5)]
+    rows += [("http://lone.com/", f"<body><div class=ad>Buy</div><article>{parts}</article></body>")]
+    found = dict(html_text.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect())
+    assert found == {f"http://a.com/{i}": f"Head {i}" for i in range(4)} | {
+        "http://a.com/4": "Head 4\nMind this\nShared cars",
+        "http://lone.com/": "Mind this\nShared cars",
+    }
+
+
+def test_template_of_small_hosts(spark):
+    # Made-up pages: two different ones with a notice, and two near copies of one article.
+    notice, story = "<p>We close early</p>", "<p>" + "</p><p>".join(f"Part {i} of it" for i in range(9)) + "</p>"
+    rows = [(f"http://a.com/{i}", f"<div class=text><p>{f'Tale {i} ' * 9}</p>{notice}</div>") for i in range(2)]
+    rows += [(f"http://b.com/{i}", f"<div class=text>{story}<p>Edition {i}</p></div>") for i in range(2)]
+    found = dict(html_text.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect())
+    assert found["http://a.com/1"] == ("Tale 1 " * 9).strip()
+    assert found["http://b.com/1"] == "\n".join([*(f"Part {i} of it" for i in range(9)), "Edition 1"])
+
+
+def test_template_blocks_count_in_their_order():
+    template = html_text.Template(fixed=[1, 2, 3], classes=[7, 7, 8], support=[9, 9, 9])
+    assert html_text.template_places([1, 5, 2, 3], template, few_pages=False) == {0, 2, 3}
+    assert html_text.template_places([2, 5, 1, 3], template, few_pages=False) == {3}
+    assert html_text.template_places([1, 5, 2, 3], template, few_pages=True) == set()
+
+
 def test_grammar_round_trip():
     ids = np.random.default_rng(2).zipf(1.3, 60_000).clip(0, 500).astype(np.uint32)
     ids[:3000] = 9
