@@ -142,7 +142,8 @@ def interaction_ols(df: DataFrame, y: str, x: str, cut: float = 5.0) -> DataFram
     With a full interaction the fit is the separate least-squares lines of the low and
     high rows; the coefficients and their errors follow from the two groups' moments
     and a pooled residual variance with n − 4 degrees of freedom. When the high side
-    cannot carry its own line, its two terms are null and the model is the low line.
+    cannot carry its own line, its two terms are null and the model is the low line. When
+    all rows are high, the same two terms are null and the model is their line.
     """
     d = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn("__hi", F.col(x) > cut)
     aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(y).alias("__vy")]
@@ -158,6 +159,14 @@ def interaction_ols(df: DataFrame, y: str, x: str, cut: float = 5.0) -> DataFram
         ]
     # One pass over the rows gives both groups' moments in a single row.
     j = d.agg(*aggs)
+    # Without low rows the line of the high ones is the whole model, as it is the other way round.
+    only_high, moments = F.col("l_n") == 0, ["n", "xbar", "ybar", "sxx", "syy", "sxy"]
+    j = j.select(
+        "n",
+        "__vy",
+        *[F.when(only_high, F.col(f"h_{m}")).otherwise(F.col(f"l_{m}")).alias(f"l_{m}") for m in moments],
+        *[F.when(~only_high, F.col(f"h_{m}")).alias(f"h_{m}") for m in moments],
+    )
     for pre in ("l_", "h_"):
         j = j.withColumn(pre + "slope", F.try_divide(F.col(pre + "sxy"), F.col(pre + "sxx")))
         j = j.withColumns(

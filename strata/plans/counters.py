@@ -85,6 +85,55 @@ def parse_switch_reports_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+SLOT = ["switch_number", "interface_name", "slot_time"]
+NEEDED = ["date", "switch_number", "packets_input", "bytes", "broadcast", "multicast"]
+
+
+def reading_status(readings: DataFrame, counters: DataFrame) -> DataFrame:
+    """``readings`` with a ``status``, by what the table ``counters`` already holds.
+
+    'rejected' lacks a value that the table needs; 'known' has a switch, interface and time
+    that the table has; of the others that share these, the one of the first report, then
+    with the greatest broadcast, is 'loaded' and the rest are 'repeated'.
+    """
+    readings = readings.withColumn("slot_time", F.col("date"))
+    # Only the table's rows at the batch's own slots are compared.
+    stored = counters.select("switch_number", "interface_name", parse_wall_clock("date", TS_FORMAT).alias("slot_time"))
+    known = stored.join(readings.select(*SLOT), SLOT, "left_semi").distinct().withColumn("known", F.lit(True))
+    lacking = F.greatest(*[F.col(c).isNull() for c in NEEDED])
+    judged = readings.join(known, SLOT, "left").withColumn(
+        "status", F.when(lacking, "rejected").when(F.col("known"), "known")
+    )
+    # Rejected and known readings keep out of the ranking, so they never crowd one slot.
+    best = F.row_number().over(Window.partitionBy(*SLOT).orderBy("report_id", F.desc("broadcast")))
+    fresh = judged.where("status IS NULL").withColumn("status", F.when(best == 1, "loaded").otherwise("repeated"))
+    return judged.where("status IS NOT NULL").unionByName(fresh).drop("slot_time", "known")
+
+
+def load_readings(reports: DataFrame, counters: DataFrame, folder: str) -> DataFrame:
+    """Load the readings of ``reports`` into a copy of ``counters`` under ``folder``.
+
+    Writes ``interface_counters.parquet`` (the old rows and the loaded readings, in the same
+    columns and formats), ``rejected`` and ``readings``, and returns the last: every reading
+    with its status. A second load of the same reports adds nothing.
+    """
+    spark = reports.sparkSession
+    reading_status(parse_interface_reports(reports), counters).write.parquet(f"{folder}/readings")
+    readings = spark.read.parquet(f"{folder}/readings")
+    readings.where("status = 'rejected'").write.parquet(f"{folder}/rejected")
+    loaded = readings.where("status = 'loaded'").withColumn("date", F.date_format("date", TS_FORMAT))
+    added = loaded.select([F.col(c).cast(kind).alias(c) for c, kind in counters.dtypes])
+    counters.unionByName(added).write.parquet(f"{folder}/interface_counters.parquet")
+    return readings
+
+
+def load_switch_counters_job(spark: SparkSession, base: str) -> DataFrame:
+    reports, counters = read_table(spark, base, "switch_reports"), read_table(spark, base, "interface_counters")
+    return load_readings(reports, counters, run_dir(spark, "counter_load")).select(
+        "report_id", "date", "switch_number", "interface_name", "broadcast", "status"
+    )
+
+
 def regularize_counter_series_job(spark: SparkSession, base: str) -> DataFrame:
     out = run_dir(spark, "regular_series")
     path = f"{out}/series"

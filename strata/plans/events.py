@@ -9,6 +9,7 @@ same answer comes out of one batch over the log or a stream of micro-batches.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import pandas as pd
@@ -268,3 +269,49 @@ def file_catalog_job(spark: SparkSession, base: str) -> DataFrame:
 def folder_access_job(spark: SparkSession, base: str) -> DataFrame:
     acc, _ = folder_access(read_table(spark, base, "app_log"))
     return acc
+
+
+def user_state(accounts: DataFrame, connections: DataFrame, inboxes: DataFrame, files: DataFrame, folders: DataFrame) -> DataFrame:
+    """One row for every user that any of the five state tables names.
+
+    A user missing from a table has false or 0 there. Catalogue entries that are no files
+    do not count, but their owners appear.
+    """
+    access = lambda kind: F.count_if(F.col("access") == kind)
+    parts = {
+        "registered": accounts.groupBy("user_name").agg(F.lit(1).cast("bigint").alias("n")),
+        "open_connections": connections.select("user_name", F.col("open_connections").alias("n")),
+        "unread": inboxes.select(F.col("recipient").alias("user_name"), F.col("backlog").alias("n")),
+        "files": files.groupBy(F.col("owner").alias("user_name")).agg(F.count_if("is_file").alias("n")),
+        "folders_owned": folders.groupBy("user_name").agg(access("owned").alias("n")),
+        "folders_shared": folders.groupBy("user_name").agg(access("shared").alias("n")),
+    }
+    rows = [part.select("user_name", F.lit(name).alias("part"), "n") for name, part in parts.items()]
+    total = lambda name: F.coalesce(F.sum(F.when(F.col("part") == name, F.col("n"))), F.lit(0)).cast("bigint")
+    state = reduce(DataFrame.unionByName, rows).where("user_name IS NOT NULL").groupBy("user_name").agg(*[total(p).alias(p) for p in parts])
+    return state.withColumn("registered", F.col("registered") > 0)
+
+
+def restore_app_state(log: DataFrame, folder: str) -> DataFrame:
+    """Replay the whole log: write the five state tables and the malformed records under
+    ``folder``, and return every user's state."""
+    spark = log.sparkSession
+    ev, bad = parse_app_records(log)
+    ev.write.parquet(f"{folder}/events")
+    ev = spark.read.parquet(f"{folder}/events")
+    access, bad_folders = folder_access(log)
+    bad.unionByName(bad_folders.withColumn("channel", F.lit("folders"))).write.parquet(f"{folder}/malformed")
+    tables = {
+        "accounts": first_registration(ev),
+        "connections": active_sessions(ev),
+        "inboxes": message_backlog(ev),
+        "files": file_catalog(ev),
+        "folders": access,
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    return user_state(*[spark.read.parquet(f"{folder}/{name}") for name in tables])
+
+
+def restore_app_state_job(spark: SparkSession, base: str) -> DataFrame:
+    return restore_app_state(read_table(spark, base, "app_log"), run_dir(spark, "app_state"))

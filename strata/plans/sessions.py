@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import category_stem, recode, strip_to_number
 from strata.operators import evaluation as ev
 from strata.operators.correlation import pairwise_correlation
-from strata.operators.quantiles import exact_quantiles, long_format, value_counts
+from strata.operators.quantiles import exact_quantiles, grouped_running_totals, long_format, value_counts
 from strata.operators.relational import attach_row
 from strata.sources.tables import read_table
 
@@ -335,3 +335,78 @@ def mean_cv_roc_job(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
     scored = _baseline(spark, base)
     folded = ev.stratified_folds(scored, "label", KEY, k)
     return ev.mean_roc(folded, "label", "score", "fold")
+
+
+# ---------------------------------------------------------------- drift
+
+TEXT_FEATURES = ["Month", "Weekend", "internet_browser", "user_type"]
+
+
+def drift_report(df: DataFrame, numbers: dict, texts: list, is_new: Column) -> DataFrame:
+    """How far the rows for which ``is_new`` holds differ from the others, column by column.
+
+    ``numbers`` maps feature names to numeric expressions; ``texts`` are compared value by
+    value. NaN counts as null. ``shift`` is the greatest gap between the two distribution
+    functions of a number, and half the summed gaps between the shares of each text.
+    ``unseen`` is the share of new values outside the old range, or that no old row has.
+    Both are null when a group has no values; a share of no rows is null. Every feature has
+    its row, also for an empty table.
+    """
+    def entry(name: str, number: Column | None, text: Column | None) -> Column:
+        return F.struct(
+            F.lit(name).alias("feature"),
+            (F.lit(None) if number is None else F.nanvl(number.cast("double"), F.lit(None))).cast("double").alias("number"),
+            (F.lit(None) if text is None else text).cast("string").alias("text"),
+        )
+
+    entries = [entry(k, c, None) for k, c in numbers.items()] + [entry(c, None, F.col(c)) for c in texts]
+    counts = (
+        df.select(is_new.alias("is_new"), F.explode(F.array(*entries)).alias("e"))
+        .groupBy("e.feature", "e.number", "e.text")
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+    filled = F.col("number").isNotNull() | F.col("text").isNotNull()
+    # One row for each feature.
+    totals = counts.groupBy("feature").agg(
+        F.sum("old").alias("old_rows"),
+        F.sum("new").alias("new_rows"),
+        F.sum(F.when(filled, F.col("old")).otherwise(0)).alias("old_values"),
+        F.sum(F.when(filled, F.col("new")).otherwise(0)).alias("new_values"),
+        F.min(F.when(F.col("old") > 0, F.col("number"))).alias("low"),
+        F.max(F.when(F.col("old") > 0, F.col("number"))).alias("high"),
+    )
+    gap = lambda old, new: F.abs(F.try_divide(F.col(old), F.col("old_values")) - F.try_divide(F.col(new), F.col("new_values")))
+    unseen = lambda strange: F.sum(F.when(strange, F.col("new")).otherwise(0)).alias("unseen")
+    below = grouped_running_totals(counts.where("number IS NOT NULL"), ["feature"], ["number"], {"old_below": "old", "new_below": "new"})
+    number_gaps = (
+        below.join(totals, "feature")
+        .groupBy("feature")
+        .agg(F.max(gap("old_below", "new_below")).alias("shift"), unseen((F.col("number") < F.col("low")) | (F.col("number") > F.col("high"))))
+    )
+    text_gaps = (
+        counts.where("text IS NOT NULL")
+        .join(totals, "feature")
+        .groupBy("feature")
+        .agg((F.sum(gap("old", "new")) / 2).alias("shift"), unseen(F.col("old") == 0))
+    )
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in [*numbers, *texts]])).alias("feature"))
+    both = (F.col("old_values") > 0) & (F.col("new_values") > 0)
+    return (
+        names.join(totals, "feature", "left")
+        .join(number_gaps.unionByName(text_gaps), "feature", "left")
+        .select(
+            "feature",
+            F.try_divide(F.col("old_rows") - F.col("old_values"), F.col("old_rows")).alias("nulls_labelled"),
+            F.try_divide(F.col("new_rows") - F.col("new_values"), F.col("new_rows")).alias("nulls_new"),
+            F.when(both, F.col("shift")).alias("shift"),
+            F.when(both, F.col("unseen") / F.col("new_values")).alias("unseen"),
+        )
+    )
+
+
+def session_drift_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the sessions to be scored still look like those that the models learn from."""
+    df, recoded = sessions(spark, base), recoded_columns()
+    coded = {"info_page_duration": "info_minutes", "product_page_duration": "product_minutes", "A": "a_num", "C": "c_num"}
+    numbers = {c: recoded[coded[c]] if c in coded else F.col(c) for c in df.columns if c not in (KEY, LABEL, *TEXT_FEATURES)}
+    return drift_report(df, numbers, TEXT_FEATURES, F.col(LABEL).isNull())

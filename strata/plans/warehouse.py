@@ -927,3 +927,69 @@ def merge_customers_job(spark: SparkSession, base: str) -> DataFrame:
     _write(invalid, f"{out}/invalid_customers")
     _write(twice, f"{out}/emails_sent_twice")
     return _write(merged, f"{out}/investors_merged")
+
+
+def _count_broken(rows: DataFrame, references: list) -> int:
+    """How many rows have a reference without a match, each row counted once.
+
+    ``references`` holds (the row's columns, the target table, its columns).
+    """
+    for i, (columns, target, keys) in enumerate(references):
+        found = target.select([F.col(k).alias(f"__{i}_{k}") for k in keys]).distinct().withColumn(f"__found_{i}", F.lit(True))
+        on = [F.col(c) == F.col(f"__{i}_{k}") for c, k in zip(columns, keys, strict=True)]
+        rows = rows.join(found, on, "left")
+    broken = F.greatest(*[F.col(f"__found_{i}").isNull() for i in range(len(references))], F.lit(False))
+    return rows.where(broken).count()
+
+
+def rebuild_warehouse(raw: RawTables, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Load every table of the warehouse, build its marts, and return the balance of the load.
+
+    Under ``folder`` it writes the dimensions and facts, the state table, the stock
+    dictionaries, ``rejected_<table>`` with the reason of each row set aside, and the four
+    marts, which are computed from the loaded tables. The balance has one row per table;
+    rows read are rows loaded plus rows rejected, and rows whose references match no loaded
+    row are counted but stay.
+    """
+    broker_rows, bad_brokers = load_broker_dimension(raw.brokers)
+    brokers = _write(broker_rows, f"{folder}/brokers")
+    stock_rows, names, types, bad_stocks = build_stock_dimension(raw.stocks)
+    stocks = _write(stock_rows, f"{folder}/stocks")
+    _write(names, f"{folder}/stock_names")
+    _write(types, f"{folder}/stock_types")
+    spot_rows, bad_spots = load_stock_spots(raw.spots, raw.stocks, as_of)
+    spots = _write(spot_rows, f"{folder}/stock_spots")
+    states = _write(build_state_dimension(raw.past, raw.new), f"{folder}/states")
+    investor_rows = build_investor_dimension(raw.past, raw.new)
+    investors = _write(investors_with_state_code(investor_rows, states), f"{folder}/investors")
+    classified = _write(raw.classified(), f"{folder}/classified_calls")
+    trades = _write(accepted_trades(classified), f"{folder}/transactions")
+    calls = _write(rejected_calls(classified), f"{folder}/rejected_transactions")
+
+    _write(broker_scorecard(brokers, trades, calls, as_of), f"{folder}/broker_scorecard")
+    _write(monthly_salary(trades, stocks), f"{folder}/monthly_salary")
+    _write(monthly_profit(trades, stocks, investors, states), f"{folder}/monthly_profit")
+    _write(manager_summary(brokers, trades, investors), f"{folder}/manager_summary")
+
+    trade_references = [
+        (["broker_id"], brokers, ["broker_id"]),
+        (["investor_id"], investors, ["investor_id"]),
+        (["stock_id", "date"], spots, ["stock_id", "spot_date"]),
+    ]
+    balance = [
+        ("brokers", raw.brokers.count(), brokers, _write(bad_brokers, f"{folder}/rejected_brokers"), []),
+        ("stocks", raw.stocks.count(), stocks, _write(bad_stocks, f"{folder}/rejected_stocks"), []),
+        ("stock_spots", raw.spots.count(), spots, _write(bad_spots, f"{folder}/rejected_stock_spots"), [(["stock_id"], stocks, ["stock_id"])]),
+        ("investors", raw.past.count() + raw.new.count(), investors, investors.limit(0), []),
+        ("transactions", raw.calls.count(), trades, calls, trade_references),
+    ]
+    rows = [(name, read, good.count(), bad.count(), _count_broken(good, refs) if refs else 0) for name, read, good, bad, refs in balance]
+    for name, read, loaded, rejected, _ in rows:
+        if read != loaded + rejected:
+            raise AssertionError(f"{name}: {read} rows read, {loaded} loaded and {rejected} rejected")
+    schema = "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint, broken_references bigint"
+    return brokers.sparkSession.createDataFrame(rows, schema)
+
+
+def rebuild_warehouse_job(spark: SparkSession, base: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return rebuild_warehouse(RawTables.read(spark, base), run_dir(spark, "warehouse"), as_of)
