@@ -78,28 +78,32 @@ def parse_amount(value, scale: int = 6):
 
     The value is trimmed; a '-' anywhere means a sell and a '$' anywhere means money.
     What is left after removing '-', '$' and spaces must be a positive number, else the
-    amount is null. Returns three Columns.
+    amount is null; so it is where it has more digits than the type. Returns three Columns.
     """
     v = trim_ws(value)
     is_sell = v.contains("-")
     is_dollar = v.contains("$")
     body = F.regexp_replace(v, r"[-$ ]", "")
-    num = F.when(body.rlike(r"^[0-9]*\.?[0-9]+$|^[0-9]+\.$"), body.try_cast(f"decimal(24,{scale})"))
-    amount = F.when(num > 0, num)
+    amount = F.when(is_positive_number(body), body.try_cast(f"decimal(24,{scale})"))
     return is_sell, is_dollar, amount
 
 
+def is_positive_number(text: Column) -> Column:
+    """Judged by the digits, so it holds for numbers of any size."""
+    return text.rlike(r"^[0-9]*\.?[0-9]+$|^[0-9]+\.$") & text.rlike("[1-9]")
+
+
 def value_shape(value) -> Column:
     """Shape of a call's value text: dollar_buy, share_buy, dollar_sell, share_sell, empty, invalid."""
     v = trim_ws(value)
-    is_sell, is_dollar, amount = parse_amount(value)
+    is_sell, is_dollar, _ = parse_amount(value)
     kind = F.concat(
         F.when(is_dollar, F.lit("dollar_")).otherwise(F.lit("share_")),
         F.when(is_sell, F.lit("sell")).otherwise(F.lit("buy")),
     )
     return (
         F.when(v.isNull() | (v == ""), F.lit("empty"))
-        .when(amount.isNull(), F.lit("invalid"))
+        .when(~is_positive_number(F.regexp_replace(v, r"[-$ ]", "")), F.lit("invalid"))
         .otherwise(kind)
     )
 

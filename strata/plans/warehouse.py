@@ -325,6 +325,9 @@ def classify_calls(calls: DataFrame, brokers: DataFrame, stocks: DataFrame, spot
         ]
     )
     priced = F.when(F.col("__dollar") & ~F.col("__sell"), F.col("__amt")).otherwise(F.col("__amt") * F.col("__spot"))
+    # A trade worth more than the fact table can hold is set aside, and stops no load.
+    worth = F.round(priced, 2).try_cast(MONEY)
+    reason = F.coalesce(reason, F.when(worth.isNull(), F.lit("value")))
     return c.select(
         "broker",
         "date",
@@ -337,7 +340,7 @@ def classify_calls(calls: DataFrame, brokers: DataFrame, stocks: DataFrame, spot
         F.col("__sid").alias("stock_id"),
         F.col("__inv").alias("investor_id"),
         F.col("__sell").alias("is_sell"),
-        F.when(reason.isNull(), F.round(priced, 2).cast(MONEY)).alias("transaction_value"),
+        F.when(reason.isNull(), worth).alias("transaction_value"),
         F.col("__dollar").alias("is_dollar"),
         F.col("__amt").alias("amount"),
         F.col("__spot").alias("spot"),

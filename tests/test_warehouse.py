@@ -66,3 +66,20 @@ def test_dollar_sell_is_priced_by_spot(spark):
     c = warehouse.classify_calls(calls, brokers, stocks, spots, past).collect()
     got = [(r["reason"], None if r["transaction_value"] is None else float(r["transaction_value"])) for r in c]
     assert got == [(None, 250.0), (None, 100.0), (None, 7.5), ("broker", None), ("stock", None), ("value", None)]
+
+
+def test_amounts_of_any_size_stop_no_load(spark):
+    # Made-up calls: the smallest and largest amounts that the text can hold.
+    values = ["0.0000001$", "99999999999999999$", "9" * 30, "0.00", "5$"]
+    calls = spark.createDataFrame(
+        [("1", "02/01/2023", "7", v, 5, 1) for v in values], "broker string, date string, stock string, value string, iid long, month int"
+    )
+    brokers = spark.createDataFrame([(1, "Ann Lee")], "num long, name string")
+    stocks = spark.createDataFrame([(7, "Acme")], "num long, name string")
+    spots = spark.createDataFrame([(7, "02/01/2023", 2)], "num long, time string, value int").withColumn("value", F.col("value").cast("decimal(18,2)"))
+    past = spark.createDataFrame([(5,)], "num long")
+    got = {r["value"]: (r["reason"], r["transaction_value"]) for r in warehouse.classify_calls(calls, brokers, stocks, spots, past).collect()}
+    # A trade worth more than the fact table can hold is set aside.
+    assert got == {values[0]: (None, 0), values[1]: ("value", None), values[2]: ("value", None), values[3]: ("value", None), values[4]: (None, 5)}
+    shapes = {r["shape"]: r["n_rows"] for r in warehouse.call_value_shapes(calls, stocks).collect()}
+    assert shapes == {"dollar_buy": 3, "share_buy": 1, "invalid": 1}
