@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from strata.functions.distributions import f_sf, t_cdf, t_quantile, t_two_sided_p
+from strata.operators import inference, profile
 from strata.plans import films
 
 
@@ -97,3 +98,15 @@ def test_trend_band_and_profiles(spark, sf001, tidy):
     raw = pd.read_parquet(f"{sf001}/film_scores.parquet")
     assert prof.loc["rating", "nulls"] == int((raw.rating.isna() | raw.rating.isin(["NA", ""])).sum())
     assert prof.loc["*", "nulls"] + prof.loc["*", "non_nulls"] == raw.size
+
+
+def test_interaction_regression_of_high_scores_only(spark):
+    df = spark.createDataFrame([(6.0, 1.0), (7.0, 3.0), (8.0, 4.0), (9.0, 6.0)], "x double, y double")
+    got = {r["term"]: r["estimate"] for r in inference.interaction_ols(df, "y", "x").collect()}
+    assert got["high"] is None and got["x:high"] is None
+    assert abs(got["x"] - 1.6) < 1e-9 and abs(got["(Intercept)"] + 8.5) < 1e-9
+
+
+def test_exclusive_counts_by_hand(spark):
+    df = spark.createDataFrame([(1, 0, 4.0), (1, 0, 6.0), (1, 1, 9.0), (0, 0, 1.0)], "a int, b int, score double")
+    assert [tuple(r) for r in profile.exclusive_counts(df, [("a", "b")], "score").collect()] == [("a", "b", 2, 0, 1, 5.0, None)]
