@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from strata.operators import neighbours
 from strata.operators.neighbours import local_outlier_factor, nearest_neighbours
 from strata.plans import counters
 
@@ -80,3 +81,14 @@ def test_counter_lof_whole_table(spark, sf0001):
         assert r.lof == pytest.approx(l, rel=1e-9, abs=1e-12)
         if abs(l - cut) > 1e-9:
             assert r.is_anomaly == flag
+
+
+def test_neighbours_beyond_the_ends_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 20)
+    rng = np.random.default_rng(4)
+    pdf = pd.DataFrame({"key": "a", "id": range(160), "z": rng.normal(size=160).round(2), "g": rng.choice([0, 0, 0, 1, 6], 160)})
+    want = _brute(pdf, 6)
+    blocks = neighbours._in_blocks(spark.createDataFrame(pdf).withColumnRenamed("id", "o"), 7)
+    assert blocks.where("own").groupBy("block").count().count() > 4
+    got = local_outlier_factor(spark.createDataFrame(pdf), "key", "id", "z", "g", 3, 6).collect()
+    assert {r["id"]: r["lof"] for r in got} == pytest.approx({i: found[2] for (_, i), found in want.items()}, rel=1e-9)
