@@ -126,6 +126,8 @@ def test_marts(spark, base):
 def test_manager_views(spark, base):
     assert rows(warehouse.publish_manager_views_job(spark, base, namespace="mart_by_hand")) == [("Ann_Lee_view", 1, 2)]
     assert {r["broker_id"] for r in spark.table("mart_by_hand.Ann_Lee_view").collect()} == {1, 2}
+    # The views share one table, so no view lists the files again.
+    assert [t.name for t in spark.catalog.listTables("mart_by_hand") if t.name.startswith("scorecard")]
 
 
 def test_rebuilt_warehouse(spark, base, tmp_path):
