@@ -40,6 +40,16 @@ def test_margins_do_not_depend_on_the_partitions(points):
     assert one == pytest.approx(other, abs=1e-9)
 
 
+def test_one_class_models_need_no_job_per_round(spark, points):
+    spark.sparkContext.setJobGroup("margins", "one-class fit")
+    try:
+        margins = one_class_margins(points, "series_key", ["z"], 0.05, 1.0)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("margins")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert margins.count() == points.count()
+
+
 def test_the_vote_finds_the_spikes_and_heeds_floors(spark, points):
     floors = spark.createDataFrame([("2:b", 6000)], "series_key string, floor long")
     got = detectors.vote(points, floors).checkpoint()
