@@ -14,7 +14,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ PIECES_SCHEMA = (
 # are fixed whatever the size of the table; a group of this many pieces already fills
 # its windows to within a fraction of a percent.
 GROUP_PIECES = 768
+# Texts unpacked and encoded at once.
+TEXTS = 512
 
 
 def differencing(sizes: list[int], windows: int) -> list[list[int]]:
@@ -111,7 +113,7 @@ def pack_documents(
     number with a running number and are the same when a lost task is run again.
     """
 
-    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []  # (piece without its place) of tails still to be dealt
@@ -125,14 +127,16 @@ def pack_documents(
                     offset += pieces[i][2]
                 sequence += 1
 
-        def frame(out: list[tuple]) -> pd.DataFrame:
-            return pd.DataFrame(out, columns=[c.split()[0] for c in PIECES_SCHEMA.split(", ")])
+        def packed(out: list[tuple]) -> pa.RecordBatch:
+            names = [c.split()[0] for c in PIECES_SCHEMA.split(", ")]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out, strict=True)], names)
 
-        for pdf in frames:
-            out: list[tuple] = []
-            for at in range(0, len(pdf), 512):
-                block = pdf.iloc[at : at + 512]
-                for doc_id, ids in zip(block["id"], encode(block["text"].tolist()), strict=True):
+        for batch in batches:
+            # A batch stays in its compact form but for the texts at hand.
+            for at in range(0, batch.num_rows, TEXTS):
+                out: list[tuple] = []
+                doc_ids, texts = (c.to_pylist() for c in batch.slice(at, TEXTS).columns)
+                for doc_id, ids in zip(doc_ids, encode(texts), strict=True):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for start, length in cut(len(ids), capacity, part):
                         crc = zlib.crc32(ids[start : start + length])
@@ -145,10 +149,10 @@ def pack_documents(
                     if len(waiting) >= GROUP_PIECES:
                         out += deal(waiting)
                         waiting = []
-            if out:
-                yield frame(out)
+                if out:
+                    yield packed(out)
         if waiting:
-            yield frame(list(deal(waiting)))
+            yield packed(list(deal(waiting)))
 
     source = docs.select(id_or_mark(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    return source.mapInPandas(rows, PIECES_SCHEMA).withColumn("doc_id", unmarked("doc_id"))
+    return source.mapInArrow(rows, PIECES_SCHEMA).withColumn("doc_id", unmarked("doc_id"))

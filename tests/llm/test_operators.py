@@ -323,3 +323,12 @@ def test_empty_tables(spark, tokenizers):
         html_text.extract_main_text(spark.createDataFrame([], "url string, html string")),
     ]
     assert all(r.count() == 0 for r in results)
+
+
+def test_packing_reads_texts_in_compact_batches(docs, tokenizers, monkeypatch):
+    file = os.path.join(tokenizers, "word_bpe_49k.json")
+    whole = packing.pack_documents(docs, file, 1)
+    # As rows of Python objects, a batch of long texts takes several times the memory.
+    assert "MapInArrow" in whole._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(packing, "TEXTS", 3)
+    assert sorted(packing.pack_documents(docs, file, 1).collect(), key=str) == sorted(whole.collect(), key=str)
