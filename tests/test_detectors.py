@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -60,6 +61,17 @@ def test_the_vote_finds_the_spikes_and_heeds_floors(spark, points):
         assert r["vote"] == pytest.approx(3 * r["score"] + 0.5 * r["forest"] + r["svm"] + r["lof"])
 
 
+def test_detectors_run_at_the_same_time(points, monkeypatch):
+    together = Barrier(3, timeout=20)
+
+    def meeting(detector):
+        return lambda *args: together.wait() >= 0 and detector(*args)
+
+    for name in ("isolation_scores", "one_class_flags", "local_outlier_factor"):
+        monkeypatch.setattr(detectors, name, meeting(getattr(detectors, name)))
+    assert detectors.vote(points.limit(60)).columns[-1] == "is_anomaly"
+
+
 def test_weeks_stand_in_numeric_order(spark):
     day = lambda text: dt.datetime.fromisoformat(text)
     rows = [
